@@ -86,15 +86,21 @@ def recent_units(ledger: DataFrame, cutoff, sites: DataFrame | None = None) -> D
 
 
 def alert_candidates(tables: Mapping[str, DataFrame], as_of, days: int = 30,
-                     company_id: int | None = None,
-                     warehouse_id: int | None = None) -> DataFrame:
-    """Alerting stock rows with their units sold, before any supplier lookup."""
+                     company_id: int | None = None, warehouse_id: int | None = None,
+                     sold: DataFrame | None = None) -> DataFrame:
+    """Alerting stock rows with their units sold, before any supplier lookup.
+
+    `sold` (product_id, warehouse_id, total_sold) can be handed in when it is maintained
+    elsewhere, e.g. by a stream; otherwise it is aggregated from the ledger.
+    """
     stock = low_stock(tables, company_id, warehouse_id)
-    sites = None
-    if company_id is not None or warehouse_id is not None:
-        sites = stock.select("warehouse_id").distinct()
-    sold = recent_units(tables["inventory_transactions"], lookback_cutoff(as_of, days), sites)
-    return stock.join(sold, ["product_id", "warehouse_id"])
+    if sold is None:
+        sites = None
+        if company_id is not None or warehouse_id is not None:
+            sites = stock.select("warehouse_id").distinct()
+        sold = recent_units(tables["inventory_transactions"], lookback_cutoff(as_of, days), sites)
+    return stock.join(sold.select("product_id", "warehouse_id", "total_sold"),
+                      ["product_id", "warehouse_id"])
 
 
 def with_supplier(candidates: DataFrame, tables: Mapping[str, DataFrame], days: int) -> DataFrame:
@@ -162,10 +168,11 @@ def total_alerts(tables: Mapping[str, DataFrame], company_id: int, as_of, days:
     return alert_candidates(tables, as_of, days, company_id, warehouse_id).count()
 
 
-def low_stock_alerts_all(tables: Mapping[str, DataFrame], as_of, days: int = 30) -> DataFrame:
+def low_stock_alerts_all(tables: Mapping[str, DataFrame], as_of, days: int = 30,
+                         sold: DataFrame | None = None) -> DataFrame:
     """Every tenant's full alert list in one pass, with rank and alert count per tenant."""
     days = lookback_days(days)
-    alerts = with_supplier(alert_candidates(tables, as_of, days), tables, days)
+    alerts = with_supplier(alert_candidates(tables, as_of, days, sold=sold), tables, days)
     ranked = rank_within_groups(alerts, "company_id", urgency_order(), rank_col="urgency_rank",
                                 count_col="total_alerts")
     return ranked.select(*ALERT_COLUMNS, "company_id", "urgency_rank", "total_alerts",
@@ -173,8 +180,11 @@ def low_stock_alerts_all(tables: Mapping[str, DataFrame], as_of, days: int = 30)
                          "total_sold")
 
 
+ALL_TENANT_COLUMNS = (*ALERT_COLUMNS, "company_id", "urgency_rank", "total_alerts")
+
+
 def public_alerts_all(all_alerts: DataFrame) -> DataFrame:
-    return all_alerts.select(*ALERT_COLUMNS, "company_id", "urgency_rank", "total_alerts")
+    return all_alerts.select(*ALL_TENANT_COLUMNS)
 
 
 def alert_envelope(page_rows: DataFrame, total: int, page: int, per_page: int) -> DataFrame:

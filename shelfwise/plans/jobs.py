@@ -8,11 +8,26 @@ default as described in `shelfwise.plans.settings`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from shelfwise.operators import catalog, ledger, purchasing, suppliers
+from pyspark.sql import functions as F
+
+from shelfwise.operators import (
+    bundles,
+    catalog,
+    deletion,
+    forecast,
+    integrity,
+    ledger,
+    onboarding,
+    purchasing,
+    suppliers,
+)
 from shelfwise.plans import alerts
+from shelfwise.plans import onboarding as onboarding_plan
 from shelfwise.plans.settings import report_company, report_time
-from shelfwise.sources.tables import Tables, load_report
+from shelfwise.session import fresh_dir
+from shelfwise.sources.tables import Tables, load_report, read_requests, table_path
+from shelfwise.streaming import ingest, ledger_streams, onboarding_stream
+from shelfwise.streaming.ledger_streams import state_dir
 
 
 def _tables(spark: SparkSession, root: str) -> Tables:
@@ -263,3 +278,229 @@ def supplier_spend_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly spend per tenant and supplier on received orders."""
     t = _tables(spark, root)
     return purchasing.supplier_spend_monthly(t["purchase_orders"], t["purchase_order_items"])
+
+
+# Bundles ------------------------------------------------------------------------------------
+
+def bundle_explosion(spark: SparkSession, root: str, max_depth: int = 10) -> DataFrame:
+    """Leaf components of nested bundles with multiplied quantities."""
+    return bundles.bundle_explosion(_tables(spark, root)["product_bundles"], max_depth)
+
+
+def bundle_cycles(spark: SparkSession, root: str, max_depth: int = 10) -> DataFrame:
+    """Products on multi-level bundle cycles."""
+    return bundles.bundle_cycles(_tables(spark, root)["product_bundles"], max_depth)
+
+
+def bundle_component_demand(spark: SparkSession, root: str, as_of=None, days: int = 30,
+                            max_depth: int = 10) -> DataFrame:
+    """Leaf units consumed by recent bundle sales per warehouse."""
+    t = _tables(spark, root)
+    sold = ledger.units_sold(t["inventory_transactions"], report_time(spark, t, as_of), days)
+    return bundles.bundle_component_demand(
+        sold, bundles.bundle_explosion(t["product_bundles"], max_depth))
+
+
+# Integrity ----------------------------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Required columns left empty."""
+    return integrity.check_not_null(_tables(spark, root))
+
+
+def check_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Rows breaking the eight value checks."""
+    return integrity.check_ranges(_tables(spark, root))
+
+
+def check_type_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Text longer than its declared length."""
+    return integrity.check_type_bounds(_tables(spark, root))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Rows sharing a primary or unique key."""
+    return integrity.check_unique(_tables(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """References to missing parents."""
+    return integrity.check_foreign_keys(_tables(spark, root))
+
+
+def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Enumerated values outside their lists."""
+    return integrity.check_domains(_tables(spark, root))
+
+
+def check_tenant_isolation(spark: SparkSession, root: str) -> DataFrame:
+    """Rows linking two tenants."""
+    return integrity.check_tenant_isolation(_tables(spark, root))
+
+
+def integrity_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """All rule families over one snapshot, written to a new violations table (under the
+    shared folder unless `out` names a new folder) and returned as read back."""
+    target = out or fresh_dir(spark, "integrity-audit")
+    return integrity.write_violations(integrity.integrity_violations(_tables(spark, root)),
+                                      target)
+
+
+# Deletes ------------------------------------------------------------------------------------
+
+def _discontinued_products(t: Tables) -> DataFrame:
+    return t["products"].where(~F.col("is_active")).select("id")
+
+
+def delete_cascade(spark: SparkSession, root: str, table: str = "products", ids=None,
+                   out: str | None = None) -> DataFrame:
+    """Delete rows with their cascade descendants, refused when blocked.
+
+    By default it purges discontinued products (`is_active` false). When not refused, every
+    table after the delete is written under a new folder (`out`, or one under the shared
+    folder); the deleted rows are returned.
+    """
+    t = _tables(spark, root)
+    ids = ids if ids is not None else _discontinued_products(t)
+    deleted, after = deletion.delete_cascade(t, table, ids)
+    if after is not None:
+        target = out or fresh_dir(spark, "delete")
+        for name, df in after.items():
+            df.write.parquet(table_path(target, name))
+    return deleted
+
+
+def delete_blockers(spark: SparkSession, root: str, table: str = "products",
+                    ids=None) -> DataFrame:
+    """Surviving rows that would block a delete (by default, purging discontinued products)."""
+    t = _tables(spark, root)
+    ids = ids if ids is not None else _discontinued_products(t)
+    return deletion.delete_blockers(t, table, ids)
+
+
+def delete_set_null(spark: SparkSession, root: str, category_ids=None) -> DataFrame:
+    """Products after deleting categories; by default the categories no active product uses."""
+    t = _tables(spark, root)
+    if category_ids is None:
+        used = t["products"].where(F.col("is_active")).select(F.col("category_id").alias("id"))
+        category_ids = t["product_categories"].select("id").join(used, "id", "left_anti")
+    return deletion.delete_set_null(t["products"], category_ids).select("id", "category_id")
+
+
+# Onboarding ---------------------------------------------------------------------------------
+
+def _requests(spark: SparkSession, root: str) -> DataFrame:
+    return read_requests(spark, root)
+
+
+def load_product_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed request bodies with their keys; unusable ones flagged."""
+    return onboarding.load_product_requests(_requests(spark, root))
+
+
+def request_missing_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Required keys missing from each object body."""
+    return onboarding.request_missing_fields(_requests(spark, root))
+
+
+def normalize_request_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Typed, normalised request fields with per-field errors."""
+    return onboarding.normalize_request_fields(_requests(spark, root))
+
+
+def check_warehouse_exists(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each request's warehouse exists, and its tenant."""
+    t = _tables(spark, root)
+    fields = onboarding.request_fields(onboarding.parse_requests(_requests(spark, root)))
+    return onboarding.check_warehouse_exists(fields, t["warehouses"])
+
+
+def check_sku_conflict(spark: SparkSession, root: str, scope: str = "global") -> DataFrame:
+    """Whether each request's SKU is already in the catalogue."""
+    t = _tables(spark, root)
+    fields = onboarding.request_fields(onboarding.parse_requests(_requests(spark, root)))
+    return onboarding.check_sku_conflict(fields, t["warehouses"], t["products"], scope)
+
+
+def dedupe_request_skus(spark: SparkSession, root: str, scope: str = "global") -> DataFrame:
+    """Which request claims each SKU within the batch."""
+    t = _tables(spark, root)
+    return onboarding.dedupe_request_skus(_requests(spark, root), t["warehouses"],
+                                          t["products"], scope)
+
+
+def classify_requests(spark: SparkSession, root: str, scope: str = "global") -> DataFrame:
+    """Dry run: the outcome each request would get."""
+    t = _tables(spark, root)
+    return onboarding.classify_requests(_requests(spark, root), t["warehouses"], t["products"],
+                                        scope)
+
+
+def onboarding_outcome_counts(spark: SparkSession, root: str, scope: str = "global") -> DataFrame:
+    """Requests per outcome."""
+    return onboarding.onboarding_outcome_counts(classify_requests(spark, root, scope))
+
+
+def assign_ids(spark: SparkSession, root: str, scope: str = "global") -> DataFrame:
+    """New product and stock ids for the requests that would be created."""
+    t = _tables(spark, root)
+    classified = onboarding.classify(onboarding.parse_requests(_requests(spark, root)),
+                                     t["warehouses"], t["products"], scope)
+    return onboarding.assign_ids(classified, onboarding.max_id(t["products"]),
+                                 onboarding.max_id(t["inventory"])).select(
+        "request_seq", "product_id", "stock_id")
+
+
+def create_products(spark: SparkSession, root: str, batch_id: int = 0, as_of=None,
+                    scope: str = "global", store: str | None = None) -> DataFrame:
+    """Onboard the request log as one batch; re-running the same batch changes nothing."""
+    t = _tables(spark, root)
+    as_of = report_time(spark, t, as_of)
+    store = store or state_dir(spark, "create_products_batch", root, as_of.isoformat(),
+                               scope) + "/store"
+    return onboarding_plan.create_products(t, _requests(spark, root), as_of, store, batch_id,
+                                           scope)
+
+
+# Forecast -----------------------------------------------------------------------------------
+
+def demand_forecast(spark: SparkSession, root: str, as_of=None, history_days: int = 91,
+                    horizon: int = 14) -> DataFrame:
+    """Daily demand forecast per product and warehouse for the coming days."""
+    t = _tables(spark, root)
+    return forecast.demand_forecast(t["inventory_transactions"], report_time(spark, t, as_of),
+                                    history_days, horizon)
+
+
+# Streams ------------------------------------------------------------------------------------
+
+def low_stock_alerts_stream(spark: SparkSession, root: str, as_of=None,
+                            days: int = 30) -> DataFrame:
+    """All tenants' alerts maintained from the streamed ledger."""
+    return ledger_streams.low_stock_alerts_stream(spark, root, as_of, days)
+
+
+def ledger_balance_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger balance per stock row maintained from the streamed ledger."""
+    return ledger_streams.ledger_balance_stream(spark, root)
+
+
+def daily_sales_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Daily units sold maintained from the streamed ledger."""
+    return ledger_streams.daily_sales_stream(spark, root)
+
+
+def transfer_matching_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Transfer pairs maintained from the streamed ledger."""
+    return ledger_streams.transfer_matching_stream(spark, root)
+
+
+def create_products_stream(spark: SparkSession, root: str, as_of=None,
+                           scope: str = "global") -> DataFrame:
+    """Products onboarded continuously from the streamed request log."""
+    return onboarding_stream.create_products_stream(spark, root, as_of, scope)
+
+
+def ingest_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Validated, deduplicated ingestion of the ledger files."""
+    return ingest.ingest_ledger(spark, root)
