@@ -121,6 +121,36 @@ def price_value(text: Column) -> Column:
     return F.when(~price_infinite(text), text.try_cast("decimal(38,2)"))
 
 
-def integer_value(value: Column) -> Column:
-    """Integer coercion: numbers truncate, `true` is 1, text must be integral; else null."""
-    return F.try_variant_get(value, "$", "bigint")
+_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_NUMERIC_KIND = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL|DOUBLE|FLOAT)"
+
+
+def integer_parts(value: Column) -> Column:
+    """Integer coercion of a field, as a struct of `valid`, `sign` (-1, 0, 1) and `value`.
+
+    Numbers truncate toward zero, `true` is 1 and `false` 0, text must be integral (outer white
+    space allowed); anything else, JSON null included, is not valid. `value` is null when the
+    integer does not fit 64 bits, which still counts as a valid (if unusable) integer.
+    """
+    kind = _kind(value)
+    text = strip_space(F.try_variant_get(value, "$", "string"))
+    dbl = F.try_variant_get(value, "$", "double")
+    numeric = kind.rlike(_NUMERIC_KIND) & dbl.isNotNull() & ~F.isnan(dbl)
+    integral_text = (kind == "STRING") & F.coalesce(text.rlike(_INTEGER_TEXT), F.lit(False))
+    boolean = kind == "BOOLEAN"
+    text_nonzero = text.rlike("[1-9]")
+    sign = (
+        F.when(boolean, F.when(F.try_variant_get(value, "$", "boolean"), 1).otherwise(0))
+        .when(numeric, F.when(dbl >= 1, 1).when(dbl <= -1, -1).otherwise(0))
+        .when(integral_text, F.when(~text_nonzero, 0).when(text.startswith("-"), -1)
+              .otherwise(1))
+    )
+    number = (
+        F.when(boolean | numeric, F.try_variant_get(value, "$", "bigint"))
+        .when(integral_text, text.try_cast("bigint"))
+    )
+    return F.struct(
+        (boolean | numeric | integral_text).alias("valid"),
+        sign.alias("sign"),
+        number.alias("value"),
+    )
