@@ -40,6 +40,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def new_attempt() -> str:
+    """Name of a new attempt folder; `key=value` form, so several can be read as partitions."""
+    return f"attempt={uuid.uuid4().hex}"
+
+
+def is_attempt(name: str) -> bool:
+    return name.startswith("attempt=")
+
+
+def read_attempts(spark: SparkSession, base: str, paths: list[str], schema: str,
+                  partitions: str) -> DataFrame:
+    """Read finished attempt folders under `base` in one scan, keeping the data columns.
+
+    The `key=value` folders between `base` and the files (`partitions`, as DDL) are read as
+    partition columns, so many folders plan as one relation.
+    """
+    columns = [c.split()[0] for c in schema.split(", ")]
+    return (spark.read.schema(f"{schema}, {partitions}").option("basePath", base)
+            .parquet(*paths).select(*columns))
+
+
 def batch_path(store: str, batch_id: int) -> str:
     return f"{store.rstrip('/')}/batch_id={int(batch_id)}"
 
@@ -51,7 +72,7 @@ def _complete_attempt(spark: SparkSession, folder: str) -> str | None:
     fs, hpath, jvm = _fs(spark, folder)
     done = sorted(
         st.getPath().toString() for st in fs.listStatus(hpath)
-        if st.isDirectory() and st.getPath().getName().startswith("attempt-")
+        if st.isDirectory() and is_attempt(st.getPath().getName())
         and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
     )
     return done[0] if done else None
@@ -80,7 +101,8 @@ def read_store(spark: SparkSession, store: str) -> DataFrame | None:
     folders = complete_batches(spark, store)
     if not folders:
         return None
-    return spark.read.schema(ONBOARDING_SCHEMA).parquet(*folders)
+    return read_attempts(spark, store, folders, ONBOARDING_SCHEMA,
+                         "batch_id bigint, attempt string")
 
 
 def write_batch(rows: DataFrame, store: str, batch_id: int) -> bool:
@@ -88,7 +110,7 @@ def write_batch(rows: DataFrame, store: str, batch_id: int) -> bool:
     spark = rows.sparkSession
     if batch_complete(spark, store, batch_id):
         return False
-    attempt = f"{batch_path(store, batch_id)}/attempt-{uuid.uuid4().hex}"
+    attempt = f"{batch_path(store, batch_id)}/{new_attempt()}"
     rows.select(*[F.col(c.split()[0]) for c in ONBOARDING_SCHEMA.split(", ")]).write.parquet(
         attempt)
     return True

@@ -12,19 +12,19 @@ micro-batch therefore writes nothing twice.
 from __future__ import annotations
 
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfwise.schema import SCHEMAS, TRANSACTION_TYPES
-from shelfwise.sources.sinks import _fs, path_exists
+from shelfwise.sources.sinks import _fs, is_attempt, new_attempt, path_exists, read_attempts
 from shelfwise.streaming.ledger_streams import ledger_stream, run_to_end, state_dir
 
 REQUIRED = ("inventory_id", "product_id", "warehouse_id", "transaction_type", "quantity_change",
             "created_at")
 _EPOCH = re.compile(r"^epoch=(\d+)$")
+_LEDGER_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}"
+                        for f in SCHEMAS["inventory_transactions"].fields)
 
 
 def movement_reason(movements: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ class IngestStore:
                 continue
             done = sorted(
                 a.getPath().getName() for a in fs.listStatus(st.getPath())
-                if a.isDirectory() and a.getPath().getName().startswith("attempt-")
+                if a.isDirectory() and is_attempt(a.getPath().getName())
                 and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
             )
             if done:
@@ -86,17 +86,15 @@ class IngestStore:
         paths = self._paths(spark, self.accepted)
         if not paths:
             return None
-        schema = T.StructType([*SCHEMAS["inventory_transactions"].fields,
-                               T.StructField("day", T.DateType())])
-        return spark.read.schema(schema).parquet(*paths)
+        return read_attempts(spark, self.accepted, paths, f"{_LEDGER_DDL}, day date",
+                             "epoch bigint, attempt string")
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame | None:
         paths = [p for p in self._paths(spark, self.quarantine) if path_exists(spark, p)]
         if not paths:
             return None
-        schema = T.StructType([*SCHEMAS["inventory_transactions"].fields,
-                               T.StructField("reason", T.StringType())])
-        return spark.read.schema(schema).parquet(*paths)
+        return read_attempts(spark, self.quarantine, paths, f"{_LEDGER_DDL}, reason string",
+                             "epoch bigint, attempt string")
 
     def ingested_ids(self, spark: SparkSession) -> DataFrame | None:
         parts = [df.select("id") for df in (self.read_accepted(spark), self.read_quarantine(spark))
@@ -109,7 +107,7 @@ class IngestStore:
         spark = checked.sparkSession
         if batch_id in self._committed(spark):
             return False
-        attempt = f"attempt-{uuid.uuid4().hex}"
+        attempt = new_attempt()
         cols = [f.name for f in SCHEMAS["inventory_transactions"].fields]
         checked = checked.persist()
         checked.where(F.col("reason").isNotNull()).select(*cols, "reason").write.parquet(

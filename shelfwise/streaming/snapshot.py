@@ -11,12 +11,11 @@ attempt is ignored rather than overwritten.
 from __future__ import annotations
 
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.sources.sinks import path_exists, _fs
+from shelfwise.sources.sinks import _fs, is_attempt, new_attempt, path_exists
 
 _VERSION = re.compile(r"^version=(\d+)$")
 
@@ -37,7 +36,7 @@ class SnapshotTable:
                 continue
             done = sorted(
                 a.getPath().toString() for a in fs.listStatus(st.getPath())
-                if a.isDirectory() and a.getPath().getName().startswith("attempt-")
+                if a.isDirectory() and is_attempt(a.getPath().getName())
                 and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
             )
             if done:
@@ -62,7 +61,7 @@ class SnapshotTable:
         """Write `rows` as version `batch_id` unless that version is complete already."""
         if self.done(rows.sparkSession, batch_id):
             return False
-        rows.write.parquet(f"{self.path}/version={int(batch_id):012d}/attempt-{uuid.uuid4().hex}")
+        rows.write.parquet(f"{self.path}/version={int(batch_id):012d}/{new_attempt()}")
         return True
 
     def upsert(self, batch: DataFrame, batch_id: int) -> bool:

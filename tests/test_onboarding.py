@@ -188,7 +188,7 @@ def test_batch_store_is_all_or_nothing_and_idempotent(spark):
 
 def test_incomplete_batch_is_invisible(spark):
     store = tempfile.mkdtemp(prefix="onboarding-store-")
-    partial = f"{sinks.batch_path(store, 7)}/attempt-crashed"
+    partial = f"{sinks.batch_path(store, 7)}/attempt=crashed"
     spark.createDataFrame([(1,)], "x int").write.parquet(partial)
     import os
     os.remove(os.path.join(partial, "_SUCCESS"))
