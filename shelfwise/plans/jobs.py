@@ -25,6 +25,7 @@ from shelfwise.plans import alerts
 from shelfwise.plans import onboarding as onboarding_plan
 from shelfwise.plans.settings import report_company, report_time
 from shelfwise.session import fresh_dir
+from shelfwise.sources import sinks
 from shelfwise.sources.tables import Tables, load_report, read_requests, table_path
 from shelfwise.streaming import ingest, ledger_streams, onboarding_stream
 from shelfwise.streaming.ledger_streams import state_dir
@@ -504,3 +505,19 @@ def create_products_stream(spark: SparkSession, root: str, as_of=None,
 def ingest_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Validated, deduplicated ingestion of the ledger files."""
     return ingest.ingest_ledger(spark, root)
+
+
+def low_stock_alert_document(spark: SparkSession, root: str, company_id: int | None = None,
+                             as_of=None, warehouse_id: int | None = None, days: int = 30,
+                             page: int = 1, per_page: int = 50, out: str | None = None) -> DataFrame:
+    """The report as the JSON document a client receives: one page of alerts with
+    `total_alerts`, `page`, `per_page` and `total_pages`, written with explicit nulls to a new
+    folder (`out`, or one under the shared folder) and returned as read back, one `document`."""
+    t = _tables(spark, root)
+    company = report_company(spark, t, company_id)
+    when = report_time(spark, t, as_of)
+    rows = alerts.low_stock_alerts(t, company, when, warehouse_id, days, page, per_page)
+    total = alerts.total_alerts(t, company, when, days, warehouse_id)
+    target = out or fresh_dir(spark, "alert-document")
+    sinks.write_alerts_json(alerts.alert_envelope(rows, total, page, per_page), target)
+    return spark.read.text(target).withColumnRenamed("value", "document")
