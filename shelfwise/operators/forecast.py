@@ -51,7 +51,7 @@ def daily_sales(ledger: DataFrame, as_of, history_days: int) -> DataFrame:
 
 
 def demand_forecast(ledger: DataFrame, as_of, history_days: int = 91, horizon: int = 14,
-                    alpha: float = 0.1, prior_weeks: float = 2.0) -> DataFrame:
+                    alpha: float = 0.2, prior_weeks: float = 2.0) -> DataFrame:
     """Forecast units per (product_id, warehouse_id, day) for the `horizon` days from `as_of`.
 
     Also returns `daily_rate`, the mean forecast over the horizon, a drop-in replacement for
