@@ -55,47 +55,65 @@ def _spark(tables: Mapping[str, DataFrame]):
     return next(iter(tables.values())).sparkSession
 
 
+def _not_null_rules() -> dict[str, list[tuple[str, Column]]]:
+    return {t: [(f"not_null:{c}", F.col(c).isNull()) for c in ("id", *NOT_NULL.get(t, ()))]
+            for t in TABLES}
+
+
+def _range_rules() -> dict[str, list[tuple[str, Column]]]:
+    rules: dict[str, list[tuple[str, Column]]] = {}
+    for table, name, predicate in RANGE_CHECKS:
+        rules.setdefault(table, []).append(
+            (f"range:{name}", F.coalesce(~F.expr(predicate), F.lit(False))))
+    return rules
+
+
+def _length_rules() -> dict[str, list[tuple[str, Column]]]:
+    return {t: [(f"length:{c}", F.coalesce(F.length(c) > n, F.lit(False))) for c, n in limits]
+            for t, limits in TEXT_LIMITS.items()}
+
+
+def _domain_rules() -> dict[str, list[tuple[str, Column]]]:
+    rules: dict[str, list[tuple[str, Column]]] = {}
+    for table, column, values in DOMAINS:
+        rules.setdefault(table, []).append(
+            (f"domain:{column}", F.col(column).isNotNull() & ~F.col(column).isin(*values)))
+    return rules
+
+
+def _row_local(tables: Mapping[str, DataFrame], *families, distinct: bool = True) -> DataFrame:
+    """Row-local rule families in one pass per table: each row is read once and tagged with
+    every rule it breaks."""
+    merged: dict[str, list[tuple[str, Column]]] = {}
+    for family in families:
+        for table, rules in family().items():
+            merged.setdefault(table, []).extend(rules)
+    parts = [_row_rules(tables[t], t, rules) for t, rules in merged.items()]
+    out = _union(parts, _spark(tables))
+    return out.distinct() if distinct else out
+
+
 def check_not_null(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Empty required columns; `id` is required everywhere, and blank text is not null."""
-    parts = []
-    for table in TABLES:
-        cols = ("id", *NOT_NULL.get(table, ()))
-        parts.append(_row_rules(tables[table], table,
-                                [(f"not_null:{c}", F.col(c).isNull()) for c in cols]))
-    return _union(parts, _spark(tables)).distinct()
+    return _row_local(tables, _not_null_rules)
 
 
 def check_ranges(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The eight value checks; a null operand passes, as in a SQL CHECK constraint."""
-    by_table: dict[str, list[tuple[str, Column]]] = {}
-    for table, name, predicate in RANGE_CHECKS:
-        by_table.setdefault(table, []).append(
-            (f"range:{name}", F.coalesce(~F.expr(predicate), F.lit(False)))
-        )
-    parts = [_row_rules(tables[t], t, rules) for t, rules in by_table.items()]
-    return _union(parts, _spark(tables)).distinct()
+    return _row_local(tables, _range_rules)
 
 
 def check_type_bounds(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Text longer than its declared length, counted in characters; null passes."""
-    parts = [
-        _row_rules(tables[t], t, [(f"length:{c}", F.coalesce(F.length(c) > n, F.lit(False)))
-                                  for c, n in limits])
-        for t, limits in TEXT_LIMITS.items()
-    ]
-    return _union(parts, _spark(tables)).distinct()
+    return _row_local(tables, _length_rules)
 
 
 def check_domains(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Enumerated text outside its list, compared exactly; null passes."""
-    parts = [
-        _row_rules(tables[t], t, [(f"domain:{c}", F.col(c).isNotNull() & ~F.col(c).isin(*values))])
-        for t, c, values in DOMAINS
-    ]
-    return _union(parts, _spark(tables)).distinct()
+    return _row_local(tables, _domain_rules)
 
 
-def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
+def check_unique(tables: Mapping[str, DataFrame], distinct: bool = True) -> DataFrame:
     """Rows whose primary or unique key value occurs in more than one stored row.
 
     Keys are counted with a partial aggregation; only the (rare) repeated key values are joined
@@ -114,10 +132,11 @@ def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
                 F.col("id").alias("row_id"))
         parts.append(rows.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
                                  "row_id"))
-    return _union(parts, _spark(tables)).distinct()
+    out = _union(parts, _spark(tables))
+    return out.distinct() if distinct else out
 
 
-def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+def check_foreign_keys(tables: Mapping[str, DataFrame], distinct: bool = True) -> DataFrame:
     """References to no existing parent row on the nineteen foreign keys; null passes."""
     parts = []
     for child, column, parent, _ in FOREIGN_KEYS:
@@ -130,10 +149,11 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
         parts.append(orphans.select(F.lit(child).alias("table_name"),
                                     F.lit(f"fk:{column}").alias("rule"),
                                     F.col("id").alias("row_id")))
-    return _union(parts, _spark(tables)).distinct()
+    out = _union(parts, _spark(tables))
+    return out.distinct() if distinct else out
 
 
-def check_tenant_isolation(tables: Mapping[str, DataFrame]) -> DataFrame:
+def check_tenant_isolation(tables: Mapping[str, DataFrame], distinct: bool = True) -> DataFrame:
     """Rows whose two references lead to different tenants; a missing parent is not reported."""
     parts = []
     for table, name, left, right in TENANT_LINKS:
@@ -153,7 +173,8 @@ def check_tenant_isolation(tables: Mapping[str, DataFrame]) -> DataFrame:
         parts.append(both.where(F.col("_left") != F.col("_right")).select(
             F.lit(table).alias("table_name"), F.lit(f"tenant:{name}").alias("rule"),
             F.col("id").alias("row_id")))
-    return _union(parts, _spark(tables)).distinct()
+    out = _union(parts, _spark(tables))
+    return out.distinct() if distinct else out
 
 
 RULE_FAMILIES = (
@@ -163,13 +184,27 @@ RULE_FAMILIES = (
 
 
 def integrity_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every family over the same table snapshot, one row per distinct violation."""
-    return _union([family(tables) for family in RULE_FAMILIES], _spark(tables)).distinct()
+    """Every family over the same table snapshot, one row per distinct violation.
+
+    The four row-local families share one pass per table; keys, references and tenant links
+    each need their own aggregation or join.
+    """
+    parts = [
+        _row_local(tables, _not_null_rules, _range_rules, _length_rules, _domain_rules,
+                   distinct=False),
+        check_unique(tables, distinct=False), check_foreign_keys(tables, distinct=False),
+        check_tenant_isolation(tables, distinct=False),
+    ]
+    return _union(parts, _spark(tables)).distinct()
 
 
 def write_violations(violations: DataFrame, path: str) -> DataFrame:
-    """Write the violations table to a new folder, partitioned by table, and read it back."""
-    violations.repartition("table_name").write.partitionBy("table_name").parquet(path)
+    """Write the violations table to a new folder, partitioned by table, and read it back.
+
+    Each task writes its own share of every table's folder, so one table with many
+    violations does not funnel into one writer.
+    """
+    violations.write.partitionBy("table_name").parquet(path)
     spark = violations.sparkSession
     return spark.read.schema(VIOLATION_SCHEMA).parquet(path).select(
         "table_name", "rule", "row_id")
