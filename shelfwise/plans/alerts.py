@@ -30,6 +30,7 @@ from shelfwise.functions.columns import (
 from shelfwise.operators.ledger import dedupe_ledger, sales_since
 from shelfwise.operators.ranking import rank_within_groups
 from shelfwise.operators.suppliers import preferred_supplier
+from shelfwise.session import materialize
 
 ALERT_COLUMNS = (
     "product_id", "product_name", "sku", "warehouse_id", "warehouse_name", "current_stock",
@@ -68,6 +69,18 @@ def low_stock(tables: Mapping[str, DataFrame], company_id: int | None = None,
     )
 
 
+def tenant_sites(warehouses: DataFrame, company_id: int | None,
+                 warehouse_id: int | None) -> DataFrame:
+    """Ids of the tenant's warehouses (optionally one of them): a small table that prunes the
+    ledger before its aggregation."""
+    sites = warehouses.select(F.col("id").alias("warehouse_id"), "company_id")
+    if company_id is not None:
+        sites = sites.where(F.col("company_id") == F.lit(company_id))
+    if warehouse_id is not None:
+        sites = sites.where(F.col("warehouse_id") == F.lit(warehouse_id))
+    return sites.select("warehouse_id").distinct()
+
+
 def recent_units(ledger: DataFrame, cutoff, sites: DataFrame | None = None) -> DataFrame:
     """`total_sold` per (product, warehouse): |net of sales since cutoff|, each movement once.
 
@@ -97,14 +110,20 @@ def alert_candidates(tables: Mapping[str, DataFrame], as_of, days: int = 30,
     if sold is None:
         sites = None
         if company_id is not None or warehouse_id is not None:
-            sites = stock.select("warehouse_id").distinct()
+            sites = tenant_sites(tables["warehouses"], company_id, warehouse_id)
         sold = recent_units(tables["inventory_transactions"], lookback_cutoff(as_of, days), sites)
     return stock.join(sold.select("product_id", "warehouse_id", "total_sold"),
                       ["product_id", "warehouse_id"])
 
 
 def with_supplier(candidates: DataFrame, tables: Mapping[str, DataFrame], days: int) -> DataFrame:
-    """Add stockout days and the preferred supplier (ranked only for alerting products)."""
+    """Add stockout days and the preferred supplier (ranked only for alerting products).
+
+    The candidates are first written as a table in the shared folder: they are read both to
+    pick the products whose suppliers are ranked and as the rows that get a supplier, so the
+    ledger aggregation behind them runs once, and a lost executor does not repeat it.
+    """
+    candidates = materialize(candidates, "alert-candidates")
     alerting = candidates.select("product_id").distinct()
     options = tables["product_suppliers"].join(alerting, "product_id", "left_semi")
     chosen = preferred_supplier(options, tables["suppliers"])

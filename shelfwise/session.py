@@ -64,3 +64,12 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 def is_local_path(path: str) -> bool:
     return path.startswith("file:") or "://" not in path and os.path.isabs(path)
+
+
+def materialize(df, name: str):
+    """Write `df` once as a Parquet table in a new folder under the shared folder and return it
+    read back: the rows are computed once, lineage is cut, and the table survives the loss of
+    any executor (unlike a cache)."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
