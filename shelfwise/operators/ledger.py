@@ -1,9 +1,9 @@
 """Jobs over the stock-movement ledger (`inventory_transactions`).
 
 The ledger is append-only and may hold redelivered copies of a movement: identical rows with
-the same `id`. Every job here removes copies first with one shuffle on `id`, which spreads evenly
-even when one stock row or warehouse is hot, and only then groups by its own keys with map-side
-partial aggregation. Filters on `transaction_type` and `created_at` come before the shuffle, so
+the same `id`. Every job here removes copies first with one shuffle keyed on the whole (id-led)
+row, which spreads evenly even when one stock row or warehouse is hot, and only then groups by
+its own keys with map-side partial aggregation. Filters on `transaction_type` and `created_at` come before the shuffle, so
 Catalyst pushes them into the Parquet scan.
 """
 
@@ -27,8 +27,13 @@ SALE = "sale"
 
 
 def dedupe_ledger(ledger: DataFrame) -> DataFrame:
-    """Each movement once: copies share their `id` and are identical, so any copy will do."""
-    return ledger.dropDuplicates(["id"])
+    """Each movement once. A redelivered copy is identical to the original, id included, so
+    removing repeated rows keeps one copy per id; as a plain DISTINCT over the projected
+    columns it is a hash aggregation with partial dedupe before the shuffle, with no sort even
+    when the rows carry text."""
+    if "id" not in ledger.columns:
+        raise ValueError("the movement id must be among the deduplicated columns")
+    return ledger.distinct()
 
 
 def sales_since(ledger: DataFrame, cutoff: datetime) -> DataFrame:

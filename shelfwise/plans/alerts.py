@@ -100,13 +100,17 @@ def recent_units(ledger: DataFrame, cutoff, sites: DataFrame | None = None) -> D
 
 def alert_candidates(tables: Mapping[str, DataFrame], as_of, days: int = 30,
                      company_id: int | None = None, warehouse_id: int | None = None,
-                     sold: DataFrame | None = None) -> DataFrame:
+                     sold: DataFrame | None = None,
+                     tenants: DataFrame | None = None) -> DataFrame:
     """Alerting stock rows with their units sold, before any supplier lookup.
 
     `sold` (product_id, warehouse_id, total_sold) can be handed in when it is maintained
-    elsewhere, e.g. by a stream; otherwise it is aggregated from the ledger.
+    elsewhere, e.g. by a stream; otherwise it is aggregated from the ledger. `tenants`
+    (company_id) limits the alerts to those tenants.
     """
     stock = low_stock(tables, company_id, warehouse_id)
+    if tenants is not None:
+        stock = stock.join(tenants.select("company_id"), "company_id", "left_semi")
     if sold is None:
         sites = None
         if company_id is not None or warehouse_id is not None:
@@ -188,10 +192,13 @@ def total_alerts(tables: Mapping[str, DataFrame], company_id: int, as_of, days:
 
 
 def low_stock_alerts_all(tables: Mapping[str, DataFrame], as_of, days: int = 30,
-                         sold: DataFrame | None = None) -> DataFrame:
-    """Every tenant's full alert list in one pass, with rank and alert count per tenant."""
+                         sold: DataFrame | None = None,
+                         tenants: DataFrame | None = None) -> DataFrame:
+    """Every tenant's full alert list in one pass, with rank and alert count per tenant
+    (only `tenants`' lists when given)."""
     days = lookback_days(days)
-    alerts = with_supplier(alert_candidates(tables, as_of, days, sold=sold), tables, days)
+    alerts = with_supplier(alert_candidates(tables, as_of, days, sold=sold, tenants=tenants),
+                           tables, days)
     ranked = rank_within_groups(alerts, "company_id", urgency_order(), rank_col="urgency_rank",
                                 count_col="total_alerts")
     return ranked.select(*ALERT_COLUMNS, "company_id", "urgency_rank", "total_alerts",

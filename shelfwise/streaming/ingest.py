@@ -16,6 +16,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators.ledger import dedupe_ledger
 from shelfwise.schema import SCHEMAS, TRANSACTION_TYPES
 from shelfwise.sources.sinks import _fs, is_attempt, new_attempt, path_exists, read_attempts
 from shelfwise.streaming.ledger_streams import ledger_stream, run_to_end, state_dir
@@ -122,7 +123,7 @@ class IngestStore:
 def ingest_batch(batch: DataFrame, inventory: DataFrame, store: IngestStore, batch_id: int) -> None:
     """Check and write one micro-batch, skipping movement ids ingested before."""
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates(["id"])
+    fresh = dedupe_ledger(batch)
     seen = store.ingested_ids(spark)
     if seen is not None:
         fresh = fresh.join(seen, "id", "left_anti")

@@ -183,8 +183,7 @@ def maintain_alerts(movements: DataFrame, tables: Mapping[str, DataFrame], as_of
             tables["warehouses"].select(F.col("id").alias("warehouse_id"), "company_id"),
             "warehouse_id").select("company_id").distinct().checkpoint(eager=True)
         fresh = alert_plan.public_alerts_all(
-            alert_plan.low_stock_alerts_all(tables, as_of, days, sold=sold)
-        ).join(changed, "company_id", "left_semi")
+            alert_plan.low_stock_alerts_all(tables, as_of, days, sold=sold, tenants=changed))
         # Tenants that changed are replaced whole, so one whose alerts all vanished is emptied.
         previous = alerts.previous(spark, epoch)
         if previous is None:
