@@ -94,17 +94,33 @@ def deleted_rows(deleted: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def changed_tables(deleted: dict[str, DataFrame]) -> set[str]:
+    """Tables the delete changes: those losing rows, and children whose set-null parent loses
+    rows. Every other table stays as stored and need not be rewritten."""
+    losing = {name for name, ids in deleted.items() if not ids.isEmpty()}
+    cleared = {child for child, _, parent, action in FOREIGN_KEYS
+               if action == SET_NULL and parent in losing}
+    return losing | cleared
+
+
 def tables_after_delete(tables: Mapping[str, DataFrame],
-                        deleted: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Every table without its deleted rows; products of deleted categories lose the category."""
+                        deleted: dict[str, DataFrame],
+                        only: set[str] | None = None) -> dict[str, DataFrame]:
+    """Tables without their deleted rows; products of deleted categories lose the category.
+
+    With `only`, just those tables are returned (the others are unchanged by the delete).
+    """
     out: dict[str, DataFrame] = {}
     for name in TABLES:
+        if only is not None and name not in only:
+            continue
         df = tables[name]
         if name in deleted:
             df = df.join(deleted[name], "id", "left_anti").select(*tables[name].columns)
         for child, column, parent, action in FOREIGN_KEYS:
             if child == name and action == SET_NULL and parent in deleted:
-                gone = deleted[parent].select(F.col("id").alias(column), F.lit(True).alias("_gone"))
+                gone = deleted[parent].select(F.col("id").alias(column),
+                                              F.lit(True).alias("_gone"))
                 df = df.join(gone, column, "left").withColumn(
                     column, F.when(F.col("_gone").isNull(), F.col(column))
                 ).select(*tables[name].columns)
@@ -112,12 +128,14 @@ def tables_after_delete(tables: Mapping[str, DataFrame],
     return out
 
 
-def delete_cascade(tables: Mapping[str, DataFrame], table: str,
-                   ids: Iterable[int] | DataFrame) -> tuple[DataFrame, dict[str, DataFrame] | None]:
-    """The deleted rows and the tables after the delete, or no rows and None when blocked."""
+def delete_cascade(
+    tables: Mapping[str, DataFrame], table: str, ids: Iterable[int] | DataFrame,
+) -> tuple[DataFrame, dict[str, DataFrame] | None]:
+    """The deleted rows and the changed tables after the delete, or no rows and None when
+    blocked. Tables the delete leaves unchanged are not in the returned mapping."""
     deleted = {k: v.persist() for k, v in deleted_sets(tables, table, ids).items()}
     blockers = delete_blockers(tables, table, ids, deleted)
     if not blockers.isEmpty():
         spark = tables[table].sparkSession
         return spark.createDataFrame([], "table_name string, row_id bigint"), None
-    return deleted_rows(deleted), tables_after_delete(tables, deleted)
+    return deleted_rows(deleted), tables_after_delete(tables, deleted, changed_tables(deleted))

@@ -357,9 +357,10 @@ def delete_cascade(spark: SparkSession, root: str, table: str = "products", ids=
                    out: str | None = None) -> DataFrame:
     """Delete rows with their cascade descendants, refused when blocked.
 
-    By default it purges discontinued products (`is_active` false). When not refused, every
-    table after the delete is written under a new folder (`out`, or one under the shared
-    folder); the deleted rows are returned.
+    By default it purges discontinued products (`is_active` false). When not refused, each
+    table the delete changes is written anew under a new folder (`out`, or one under the shared
+    folder), as `<table>.parquet`; tables it leaves unchanged are not rewritten, so a small
+    delete never copies the ledger. The deleted rows are returned.
     """
     t = _tables(spark, root)
     ids = ids if ids is not None else _discontinued_products(t)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,10 +61,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return job_dir(spark, "runs", f"{name}-{uuid.uuid4().hex}")
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path and os.path.isabs(path)
-
-
 def materialize(df, name: str):
     """Write `df` once as a Parquet table in a new folder under the shared folder and return it
     read back: the rows are computed once, lineage is cut, and the table survives the loss of

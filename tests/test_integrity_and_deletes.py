@@ -150,7 +150,8 @@ def test_company_delete_leaves_no_orphans(spark):
     t["purchase_order_items"] = t["purchase_order_items"].limit(0)
     deleted, after = deletion.delete_cascade(t, "companies", [1])
     assert after is not None
-    assert _found(integrity.check_foreign_keys(after)) == []
+    assert "purchase_orders" not in after
+    assert _found(integrity.check_foreign_keys({**t, **after})) == []
     assert after["companies"].count() == 1 and after["inventory"].count() == 0
 
 
