@@ -16,7 +16,8 @@ from shelfwise.session import shared_dir
 def explosion_edges(product_bundles: DataFrame) -> DataFrame:
     """Usable bundle lines: positive quantity, no self-reference; repeated pairs add up."""
     return (
-        product_bundles.where((F.col("quantity") > 0) & (F.col("bundle_id") != F.col("component_id")))
+        product_bundles.where(
+            (F.col("quantity") > 0) & (F.col("bundle_id") != F.col("component_id")))
         .groupBy("bundle_id", "component_id")
         .agg(F.sum("quantity").cast("long").alias("qty"))
     )

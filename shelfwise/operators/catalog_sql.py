@@ -47,7 +47,8 @@ WHERE last_counted_at IS NULL OR last_counted_at < {AS_OF} - INTERVAL 90 DAY
 TENANT_OVERVIEW_SQL = """
 SELECT c.id AS company_id,
   (SELECT count(*) FROM warehouses w WHERE w.company_id = c.id) AS warehouses,
-  (SELECT count(*) FROM warehouses w WHERE w.company_id = c.id AND w.is_active) AS active_warehouses,
+  (SELECT count(*) FROM warehouses w WHERE w.company_id = c.id AND w.is_active)
+    AS active_warehouses,
   (SELECT count(*) FROM products p WHERE p.company_id = c.id) AS products,
   (SELECT count(*) FROM products p WHERE p.company_id = c.id AND p.is_active) AS active_products,
   (SELECT count(*) FROM suppliers s WHERE s.company_id = c.id) AS suppliers,

@@ -44,7 +44,7 @@ def _union(parts: list[DataFrame], spark) -> DataFrame:
 
 
 def _row_rules(df: DataFrame, table: str, rules: list[tuple[str, Column]]) -> DataFrame:
-    """One pass over `df`: every (rule name, broken-condition) that holds on a row is a violation."""
+    """One pass over `df`: each (rule name, broken condition) holding on a row is a violation."""
     tagged = F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules]))
     return df.select(F.col("id").alias("row_id"), F.explode(tagged).alias("rule")).select(
         F.lit(table).alias("table_name"), "rule", "row_id"

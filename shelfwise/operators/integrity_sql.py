@@ -10,7 +10,8 @@ def _union(selects: list[str]) -> str:
 
 
 def _rule(table: str, rule: str, where: str) -> str:
-    return f"SELECT '{table}' AS table_name, '{rule}' AS rule, id AS row_id FROM {table} WHERE {where}"
+    return (f"SELECT '{table}' AS table_name, '{rule}' AS rule, id AS row_id "
+            f"FROM {table} WHERE {where}")
 
 
 _REQUIRED = """
@@ -51,7 +52,8 @@ _LIMITS = [
     ("products", "name", 255), ("products", "sku", 100), ("products", "product_type", 50),
     ("products", "unit", 50), ("suppliers", "name", 255), ("suppliers", "contact_email", 255),
     ("suppliers", "contact_phone", 50), ("inventory_transactions", "transaction_type", 50),
-    ("inventory_transactions", "reference_id", 100), ("inventory_transactions", "performed_by", 255),
+    ("inventory_transactions", "reference_id", 100),
+    ("inventory_transactions", "performed_by", 255),
     ("purchase_orders", "status", 50),
 ]
 

@@ -1,10 +1,10 @@
 """Jobs over the stock-movement ledger (`inventory_transactions`).
 
 The ledger is append-only and may hold redelivered copies of a movement: identical rows with
-the same `id`. Every job here removes copies first with one shuffle keyed on the whole (id-led)
-row, which spreads evenly even when one stock row or warehouse is hot, and only then groups by
-its own keys with map-side partial aggregation. Filters on `transaction_type` and `created_at` come before the shuffle, so
-Catalyst pushes them into the Parquet scan.
+the same `id`. Every job here removes copies first with one shuffle keyed on the whole
+(id-led) row, which spreads evenly even when one stock row or warehouse is hot, and only then
+groups by its own keys with map-side partial aggregation. Filters on `transaction_type` and
+`created_at` come before the shuffle, so Catalyst pushes them into the Parquet scan.
 """
 
 from __future__ import annotations
@@ -71,7 +71,7 @@ def units_sold(ledger: DataFrame, as_of, days: int = 30) -> DataFrame:
 
 
 def selling_pairs(ledger: DataFrame, as_of, days: int = 30) -> DataFrame:
-    """Distinct (product_id, warehouse_id) with any sale since the cutoff, netting to zero or not."""
+    """Distinct (product_id, warehouse_id) with a sale since the cutoff, even netting to zero."""
     cutoff = lookback_cutoff(as_of, days)
     return sales_since(ledger, cutoff).select("product_id", "warehouse_id").distinct()
 

@@ -38,7 +38,8 @@ booked AS (
   SELECT TRY_CAST(substring(reference_id, 4) AS BIGINT) AS po_id, product_id,
          sum(quantity_change) AS q
   FROM (SELECT DISTINCT id, product_id, quantity_change, reference_id FROM inventory_transactions
-        WHERE transaction_type = 'purchase' AND regexp_full_match(reference_id, 'PO-(0|[1-9][0-9]*)'))
+        WHERE transaction_type = 'purchase'
+          AND regexp_full_match(reference_id, 'PO-(0|[1-9][0-9]*)'))
   GROUP BY ALL
   HAVING TRY_CAST(substring(reference_id, 4) AS BIGINT) IN (SELECT id FROM rec))
 SELECT coalesce(o.po_id, b.po_id) AS po_id, coalesce(o.product_id, b.product_id) AS product_id,

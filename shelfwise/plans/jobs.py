@@ -510,7 +510,8 @@ def ingest_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def low_stock_alert_document(spark: SparkSession, root: str, company_id: int | None = None,
                              as_of=None, warehouse_id: int | None = None, days: int = 30,
-                             page: int = 1, per_page: int = 50, out: str | None = None) -> DataFrame:
+                             page: int = 1, per_page: int = 50,
+                             out: str | None = None) -> DataFrame:
     """The report as the JSON document a client receives: one page of alerts with
     `total_alerts`, `page`, `per_page` and `total_pages`, written with explicit nulls to a new
     folder (`out`, or one under the shared folder) and returned as read back, one `document`."""

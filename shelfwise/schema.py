@@ -65,7 +65,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("received_date", TS), *_STAMPS,
     ),
     "purchase_order_items": _schema(
-        ("id", LONG), ("po_id", LONG), ("product_id", LONG), ("quantity", INT), ("unit_price", MONEY)
+        ("id", LONG), ("po_id", LONG), ("product_id", LONG), ("quantity", INT),
+        ("unit_price", MONEY),
     ),
 }
 

@@ -68,7 +68,8 @@ def ledger_stream(spark: SparkSession, root: str, max_files_per_trigger=None) ->
                         max_files_per_trigger)
 
 
-BALANCE_SCHEMA = "inventory_id bigint, balance bigint, movements bigint, last_movement_at timestamp_ntz"
+BALANCE_SCHEMA = ("inventory_id bigint, balance bigint, movements bigint, "
+                  "last_movement_at timestamp_ntz")
 
 
 def maintain_ledger_balance(movements: DataFrame, snapshot: SnapshotTable,
@@ -91,7 +92,8 @@ def ledger_balance_stream(spark: SparkSession, root: str, max_files_per_trigger=
     return read_or_empty(snapshot, spark, BALANCE_SCHEMA)
 
 
-DAILY_SALES_SCHEMA = "product_id bigint, warehouse_id bigint, day date, units bigint, sale_rows bigint"
+DAILY_SALES_SCHEMA = ("product_id bigint, warehouse_id bigint, day date, units bigint, "
+                      "sale_rows bigint")
 
 
 def maintain_daily_sales(movements: DataFrame, snapshot: SnapshotTable, checkpoint: str) -> None:
