@@ -11,6 +11,7 @@ from shelfwise.operators import (
     deletion_sql,
     integrity_sql,
     ledger_sql,
+    onboarding_sql,
     purchasing_sql,
     suppliers_sql,
 )
@@ -82,6 +83,10 @@ CASES = {
     "low_stock_alerts_stream": (jobs.low_stock_alerts_stream,
                                 streams_sql.LOW_STOCK_ALERTS_STREAM_SQL),
     "ingest_ledger": (jobs.ingest_ledger, streams_sql.INGEST_LEDGER_SQL),
+    "load_product_requests": (jobs.load_product_requests,
+                              onboarding_sql.LOAD_PRODUCT_REQUESTS_SQL),
+    "request_missing_fields": (jobs.request_missing_fields,
+                               onboarding_sql.REQUEST_MISSING_FIELDS_SQL),
 }
 
 
