@@ -2,7 +2,7 @@
 
 A body is parsed once into a VARIANT; field values are then read with typed `try_variant_get`,
 so a wrong type or an unparsable value becomes null instead of failing the job (ANSI mode).
-The coercions follow the endpoint being replaced: names and SKUs are stringified and stripped
+The coercions are those of the product-creation endpoint that sent the requests: names and SKUs are stringified and stripped
 of Unicode white space, prices are decimals from numbers or text, ids and quantities are
 integers where numbers truncate toward zero, `true` is 1 and text must be integral.
 """
