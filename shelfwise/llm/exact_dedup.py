@@ -61,3 +61,18 @@ def find_duplicates(docs: DataFrame, index_path: str, key: str = "doc_id", text:
     return rows.join(holders, "text_sha256").select(
         key, "keep_id", "group_size", F.col(key).eqNullSafe(F.col("keep_id")).alias("kept"),
         "text_sha256")
+
+
+def drop_duplicates(docs: DataFrame, index_path: str, key: str = "doc_id",
+                    text: str = "text") -> DataFrame:
+    """The rows of `docs` that `find_duplicates` keeps, with all columns; of rows that repeat both
+    key and text, one."""
+    found = materialize(find_duplicates(docs, index_path, key, text), "decisions")
+    hashed = docs.withColumn("_text_sha256", F.sha2(comparable(F.col(text)), 256))
+    dropped = found.where("NOT kept").select(F.col(key).alias("_key"), "text_sha256").distinct()
+    kept = hashed.join(dropped, (F.col("_text_sha256") == F.col("text_sha256"))
+                       & F.col(key).eqNullSafe(F.col("_key")), "left_anti")
+    repeated = found.where("kept").groupBy("text_sha256").count().where("count > 1")
+    if not repeated.isEmpty():
+        kept = kept.dropDuplicates(["_text_sha256"])
+    return kept.drop("_text_sha256")

@@ -19,7 +19,7 @@ from functools import lru_cache, reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.chunks import ChunkCache
@@ -117,6 +117,10 @@ def _signed(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts)
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.md5(F.lower(F.coalesce(text, F.lit("")))))
+
+
 def _candidates(members: DataFrame, round_number: int) -> DataFrame:
     """node and leader: every member of a bucket of several classes, with the one drawn to lead it.
 
@@ -145,14 +149,13 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     similarity: float = SIMILARITY) -> DataFrame:
-    """`key`, class_id and class_size of every row of `docs`.
+    """`key`, class_id, class_size and text_md5 (of the text in lower case) of every row of `docs`.
 
     Rows whose texts are linked, directly or through others, by a similarity of at least
     `similarity` share a class, named by its least `key`. Texts that differ only in case count as
     equal. Null texts and texts without words are alone in their class. Other columns are not read.
     """
-    digest = F.unhex(F.md5(F.lower(F.coalesce(F.col(text), F.lit("")))))
-    rows = docs.select(F.col(key), digest.alias("node"),
+    rows = docs.select(F.col(key), _digest(F.col(text)).alias("node"),
                        F.arrow_udf(_signed, _SIGNED)(F.col(text)).alias("signed"))
     rows = materialize(rows.select(key, "node", "signed.buckets", "signed.shingles"), "signatures")
     texts = rows.where("buckets IS NOT NULL").select("node", F.explode("buckets").alias("bucket"))
@@ -181,12 +184,26 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
         roots = connected_components(reduce(DataFrame.unionByName, known, linked))
 
     alone = F.col("shingles").isNull()
-    named = rows.select(key, "node", alone.alias("alone"))
+    named = rows.select(key, "node", alone.alias("alone"), F.col("node").alias("text_md5"))
     if roots is not None:
         named = named.join(roots, "node", "left").withColumn("node", F.coalesce("root", "node"))
-    named = materialize(named.select(key, "node", "alone"), "named")
+    named = materialize(named.select(key, "node", "alone", "text_md5"), "named")
     classes = named.where("NOT alone").groupBy("node").agg(
         F.min(key).alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return named.join(classes, "node", "left").select(
         key, F.when(F.col("alone"), F.col(key)).otherwise(F.col("class_id")).alias("class_id"),
-        F.when(F.col("alone"), 1).otherwise(F.col("class_size")).cast("long").alias("class_size"))
+        F.when(F.col("alone"), 1).otherwise(F.col("class_size")).cast("long").alias("class_size"),
+        "text_md5")
+
+
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of every class of near-duplicates, that of the least key, with all columns.
+
+    Rows with the least key of their class all stay if they repeat it.
+    """
+    classes = near_duplicates(docs, key, text)
+    dropped = materialize(classes.where(~F.col(key).eqNullSafe(F.col("class_id"))).select(
+        F.col(key).alias("_key"), "text_md5").distinct(), "dropped")
+    return docs.withColumn("_md5", _digest(F.col(text))).join(
+        dropped, (F.col("_md5") == F.col("text_md5")) & F.col(key).eqNullSafe(F.col("_key")),
+        "left_anti").drop("_md5")

@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import bpe, exact_dedup, packing, token_counts, topk_search, url_filter
+from shelfwise.llm import (
+    bpe,
+    exact_dedup,
+    near_dedup,
+    packing,
+    pii,
+    token_counts,
+    topk_search,
+    toxicity,
+    url_filter,
+)
 from shelfwise.session import fresh_dir
 
 URL_RULES = [
@@ -69,11 +79,48 @@ def exact_duplicates(spark: SparkSession, root: str, index_path: str | None = No
                                        index_path or fresh_dir(spark, "digest_index"))
 
 
-def packed_documents(spark: SparkSession, root: str, capacity: int = 2048,
-                     end_id: int = 1) -> DataFrame:
-    """Every document's tokens, packed into sequences of `capacity`, with a checksum per piece."""
-    pieces = packing.cut_documents(table(spark, root, "documents"),
-                                   tokenizer("word_bpe_49k.json"), end_id, capacity)
+def packed_pieces(docs: DataFrame, capacity: int = 2048, end_id: int = 1) -> DataFrame:
+    """The tokens of `docs`, packed into sequences of `capacity`, with a checksum per piece."""
+    pieces = packing.cut_documents(docs, tokenizer("word_bpe_49k.json"), end_id, capacity)
     checked = pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens")
     return packing.pack_pieces(checked, capacity)
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in the packed sequences."""
+    return packed_pieces(table(spark, root, "documents"))
+
+
+def scored_toxicity(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the ids and held out for the rest."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    model = toxicity.learn(docs.where(~held_out), table(spark, root, "labels"))
+    score = F.col("toxicity.score")
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), score.alias("score"),
+        (score >= threshold).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the strict finds, and all spans."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs, pii.learn(docs))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    order = F.lit(list(pii.KINDS))
+    everything = F.array_sort(F.transform(
+        F.concat("strict_spans", "added_spans"), lambda s: F.struct(
+            F.array_position(order, s["kind"]).alias("order"), s["start"].alias("start"),
+            s["end"].alias("end"), s["kind"].alias("kind"))))
+    kinds = F.transform("strict_spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+              for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("strict_spans"), 256).alias("base_sha256"),
+                        listed(everything).alias("spans"))
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to, and its size."""
+    return near_dedup.near_duplicates(table(spark, root, "documents")).drop("text_md5")
