@@ -93,6 +93,11 @@ def whole_units_between(start: Column, end: Column, unit_seconds: int) -> Column
     return F.floor(micros / F.lit(unit_seconds * 1_000_000)).cast("long")
 
 
+def day_before(moment: Column, as_of: Column) -> Column:
+    """k for a moment in [as_of - k days, as_of - (k - 1) days): its age in days, rounded up."""
+    return F.ceil(_micros_between(moment, as_of) / F.lit(86_400 * 1_000_000)).cast("long")
+
+
 def fractional_days_between(start: Column, end: Column) -> Column:
     return _micros_between(start, end).cast("double") / F.lit(86_400_000_000.0)
 

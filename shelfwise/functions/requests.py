@@ -29,8 +29,12 @@ MAX_NAME_LENGTH = 255
 MAX_SKU_LENGTH = 100
 
 
+ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
 def parsed_body(body: Column) -> Column:
-    """The body as a VARIANT; null when malformed or when a key repeats."""
+    """The body as a VARIANT; null when malformed. Where a key repeats, its last value counts if
+    the session allows repeated keys in variants (`ALLOW_REPEATED_KEYS`)."""
     return F.try_parse_json(body)
 
 
@@ -42,11 +46,12 @@ def body_keys(body: Column) -> Column:
 def single_json_value(body: Column) -> Column:
     """True when the text holds exactly one JSON value and nothing after it.
 
-    The parser stops after the first complete value, so trailing text is detected by appending
-    ",0" inside an array: only a lone value yields an array of exactly two elements.
+    The parser stops after the first complete value, so the text is put into an array alone and
+    again with a second element: only a lone value makes arrays of exactly one and two elements.
     """
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2,
-                      F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2
+    return F.coalesce(alone & followed, F.lit(False))
 
 
 def valid_body(v: Column, keys: Column, body: Column) -> Column:

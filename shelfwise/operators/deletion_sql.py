@@ -1,5 +1,6 @@
 """Plain-SQL statements of what the delete jobs return for their default requests (DuckDB):
-purging discontinued products, and retiring categories that no active product uses."""
+purging discontinued products (what blocks it), purging cancelled purchase orders, and retiring
+categories that no active product uses."""
 
 _DELETED = """
 dp AS (SELECT id FROM products WHERE NOT is_active),
@@ -19,15 +20,11 @@ blockers AS (
 
 DELETE_BLOCKERS_SQL = f"WITH {_DELETED} SELECT DISTINCT * FROM blockers"
 
-DELETE_CASCADE_SQL = f"""
-WITH {_DELETED},
-deleted AS (
-  SELECT 'products' AS table_name, id AS row_id FROM dp
-  UNION SELECT 'product_bundles', id FROM db
-  UNION SELECT 'product_suppliers', id FROM dps
-  UNION SELECT 'inventory', id FROM di
-  UNION SELECT 'inventory_transactions', id FROM dt)
-SELECT DISTINCT * FROM deleted WHERE NOT EXISTS (SELECT 1 FROM blockers)
+DELETE_CASCADE_SQL = """
+WITH orders AS (SELECT id FROM purchase_orders WHERE status = 'cancelled')
+SELECT DISTINCT 'purchase_orders' AS table_name, id AS row_id FROM orders
+UNION SELECT 'purchase_order_items', id FROM purchase_order_items
+WHERE po_id IN (SELECT id FROM orders)
 """
 
 DELETE_SET_NULL_SQL = """

@@ -19,7 +19,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.columns import ntz, to_datetime, whole_units_between
+from shelfwise.functions.columns import day_before, ntz, to_datetime
 from shelfwise.operators.ledger import SALE, dedupe_ledger
 
 
@@ -45,7 +45,7 @@ def daily_sales(ledger: DataFrame, as_of, history_days: int) -> DataFrame:
     )
     return sales.groupBy(
         "product_id", "warehouse_id",
-        (whole_units_between(F.col("created_at"), ntz(end), 86_400) + 1).alias("k"),
+        day_before(F.col("created_at"), ntz(end)).alias("k"),
         F.dayofweek("created_at").alias("weekday"),
     ).agg((-F.sum("quantity_change")).cast("double").alias("units"))
 
@@ -92,3 +92,17 @@ def demand_forecast(ledger: DataFrame, as_of, history_days: int = 91, horizon: i
         F.avg("forecast_units").over(
             Window.partitionBy("product_id", "warehouse_id")),
     )
+
+
+def stockout_days(alerts: DataFrame, demand: DataFrame) -> DataFrame:
+    """Per alert, days until stockout at the forecast daily rate and at the flat sales rate.
+
+    Alerts without a forecast keep their row with nulls; so do those with no demand ahead.
+    """
+    rates = demand.groupBy("product_id", "warehouse_id").agg(F.max("daily_rate").alias("daily_rate"))
+    ahead = F.when(F.col("daily_rate") > 0, F.ceil(
+        F.col("current_stock").cast("double") / F.col("daily_rate")).cast("long"))
+    return alerts.join(rates, ["product_id", "warehouse_id"], "left").select(
+        "company_id", "urgency_rank", "product_id", "warehouse_id", "current_stock",
+        F.col("days_until_stockout").alias("flat_days"), "daily_rate", ahead.alias("forecast_days"),
+        (ahead - F.col("days_until_stockout")).alias("difference"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -137,18 +139,30 @@ def check_unique(tables: Mapping[str, DataFrame], distinct: bool = True) -> Data
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame], distinct: bool = True) -> DataFrame:
-    """References to no existing parent row on the nineteen foreign keys; null passes."""
+    """References to no existing parent row on the nineteen foreign keys; null passes.
+
+    Each table is first reduced to its distinct references, which a hot warehouse or product
+    repeats most. Those meet the parents, and only rows with a broken one are fetched again.
+    """
     parts = []
-    for child, column, parent, _ in FOREIGN_KEYS:
-        parent_ids = tables[parent].select(F.col("id").alias(column))
-        orphans = (
-            tables[child].where(F.col(column).isNotNull())
-            .select("id", column)
-            .join(parent_ids, column, "left_anti")
-        )
-        parts.append(orphans.select(F.lit(child).alias("table_name"),
-                                    F.lit(f"fk:{column}").alias("rule"),
-                                    F.col("id").alias("row_id")))
+    for child in dict.fromkeys(name for name, *_ in FOREIGN_KEYS):
+        links = [(column, parent) for name, column, parent, _ in FOREIGN_KEYS if name == child]
+        columns = [column for column, _ in links]
+        references = tables[child].select(*columns).distinct()
+        for column, parent in links:
+            known = tables[parent].select(F.col("id").alias(column)).distinct().withColumn(
+                f"_found_{column}", F.lit(True))
+            references = references.join(known, column, "left")
+        broken = F.array_compact(F.array(*[
+            F.when(F.col(c).isNotNull() & F.col(f"_found_{c}").isNull(), F.lit(f"fk:{c}"))
+            for c in columns]))
+        broken_references = references.select(
+            *[F.col(c).alias(f"_{c}") for c in columns], broken.alias("_rules")
+        ).where(F.size("_rules") > 0)
+        same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns))
+        parts.append(tables[child].select("id", *columns).join(broken_references, same).select(
+            F.lit(child).alias("table_name"), F.explode("_rules").alias("rule"),
+            F.col("id").alias("row_id")))
     out = _union(parts, _spark(tables))
     return out.distinct() if distinct else out
 

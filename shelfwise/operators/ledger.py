@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import (
+    day_before,
     lookback_cutoff,
     lookback_days,
     month_start,
@@ -22,6 +23,7 @@ from shelfwise.functions.columns import (
     to_datetime,
     whole_units_between,
 )
+from shelfwise.session import materialize
 
 SALE = "sale"
 
@@ -82,11 +84,12 @@ def ledger_balance(ledger: DataFrame) -> DataFrame:
     A running sum over one window per stock row would put a hot stock row into one task. The sum
     is split instead: movements are grouped by stock row and calendar day, each day's total is
     prefix-summed over the (much smaller) table of day totals, and each movement adds its
-    running sum within its day to the balance before that day.
+    running sum within its day to the balance before that day. The movements without copies are
+    written once to the shared folder, and both sums read them from there.
     """
-    moves = dedupe_ledger(
+    moves = materialize(dedupe_ledger(
         ledger.select("id", "inventory_id", "created_at", "quantity_change")
-    ).withColumn("day", F.to_date("created_at"))
+    ).withColumn("day", F.to_date("created_at")), "movements")
     day_totals = moves.groupBy("inventory_id", "day").agg(
         F.sum("quantity_change").cast("long").alias("day_net")
     )
@@ -234,7 +237,7 @@ def smoothed_velocity(ledger: DataFrame, as_of, days: int = 30, alpha: float = 0
             & (F.col("created_at") < ntz(as_of_dt))
         ).select("id", "product_id", "warehouse_id", "quantity_change", "created_at")
     )
-    k = whole_units_between(F.col("created_at"), ntz(as_of_dt), 86_400) + 1
+    k = day_before(F.col("created_at"), ntz(as_of_dt))
     decay = 1.0 - float(alpha)
     weight_sum = float(days) if decay == 1.0 else (1.0 - decay ** days) / (1.0 - decay)
     sold = -F.col("quantity_change").cast("double")

@@ -82,7 +82,7 @@ WITH s AS (
   WHERE transaction_type = 'sale' AND created_at >= {CUTOFF} AND created_at < {AS_OF}),
 k AS (
   SELECT product_id, warehouse_id, -quantity_change AS sold,
-         CAST(floor((epoch_us({AS_OF}) - epoch_us(created_at)) / 86400000000) AS BIGINT) + 1 AS k
+         CAST(ceil((epoch_us({AS_OF}) - epoch_us(created_at)) / 86400000000) AS BIGINT) AS k
   FROM s)
 SELECT product_id, warehouse_id, sum(sold) / 30.0 AS moving_avg,
        sum(sold * pow(0.7, k - 1)) / ((1 - pow(0.7, 30)) / 0.3) AS smoothed

@@ -77,7 +77,8 @@ def po_receipt_reconciliation(orders: DataFrame, items: DataFrame,
                               ledger: DataFrame) -> DataFrame:
     """Units ordered on received orders against purchase movements booked with 'PO-<id>'.
 
-    Both sides are summed per (po_id, product_id) and folded in one aggregation over their
+    Bookings count whatever the order's status, so goods booked on an order that was never marked
+    received show up as over. Both sides are summed per (po_id, product_id) and folded in one aggregation over their
     union, which gives one row per pair on either side without an outer join.
     """
     received = orders.where(F.col("status") == RECEIVED).select(F.col("id").alias("po_id"))
@@ -87,14 +88,14 @@ def po_receipt_reconciliation(orders: DataFrame, items: DataFrame,
              F.lit(None).cast("long").alias("booked"))
     ref = F.col("reference_id")
     bookings = dedupe_ledger(
-        ledger.where((F.col("transaction_type") == "purchase") & ref.rlike("^PO-(0|[1-9][0-9]*)$"))
+        ledger.where((F.col("transaction_type") == "purchase") & ref.rlike(r"^PO-(0|[1-9][0-9]*)\z"))
         .select("id", "product_id", "quantity_change", "reference_id")
     ).select(
         F.expr("try_cast(substring(reference_id, 4) AS BIGINT)").alias("po_id"),
         "product_id",
         F.lit(None).cast("long").alias("ordered"),
         F.col("quantity_change").cast("long").alias("booked"),
-    ).join(received, "po_id", "left_semi")
+    ).where(F.col("po_id").isNotNull())
     folded = ordered.unionByName(bookings).groupBy("po_id", "product_id").agg(
         F.coalesce(F.sum("ordered"), F.lit(0)).cast("long").alias("ordered"),
         F.coalesce(F.sum("booked"), F.lit(0)).cast("long").alias("booked"),

@@ -40,8 +40,8 @@ booked AS (
   FROM (SELECT DISTINCT id, product_id, quantity_change, reference_id FROM inventory_transactions
         WHERE transaction_type = 'purchase'
           AND regexp_full_match(reference_id, 'PO-(0|[1-9][0-9]*)'))
-  GROUP BY ALL
-  HAVING TRY_CAST(substring(reference_id, 4) AS BIGINT) IN (SELECT id FROM rec))
+  WHERE TRY_CAST(substring(reference_id, 4) AS BIGINT) IS NOT NULL
+  GROUP BY ALL)
 SELECT coalesce(o.po_id, b.po_id) AS po_id, coalesce(o.product_id, b.product_id) AS product_id,
        CAST(coalesce(o.q, 0) AS BIGINT) AS ordered, CAST(coalesce(b.q, 0) AS BIGINT) AS booked,
        CASE WHEN coalesce(b.q, 0) = coalesce(o.q, 0) THEN 'matched'

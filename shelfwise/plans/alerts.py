@@ -63,9 +63,9 @@ def low_stock(tables: Mapping[str, DataFrame], company_id: int | None = None,
         F.col("quantity").alias("current_stock"),
     )
     return (
-        stock.join(products, "product_id")
+        stock.join(sites, "warehouse_id")
+        .join(products, "product_id")
         .where(F.col("current_stock") < F.col("threshold"))
-        .join(sites, "warehouse_id")
     )
 
 

@@ -353,22 +353,28 @@ def _discontinued_products(t: Tables) -> DataFrame:
     return t["products"].where(~F.col("is_active")).select("id")
 
 
-def delete_cascade(spark: SparkSession, root: str, table: str = "products", ids=None,
+def delete_cascade(spark: SparkSession, root: str, table: str = "purchase_orders", ids=None,
                    out: str | None = None) -> DataFrame:
-    """Delete rows with their cascade descendants, refused when blocked.
+    """Delete rows of `table` with their cascade descendants, refused when blocked.
 
-    By default it purges discontinued products (`is_active` false). When not refused, each
-    table the delete changes is written anew under a new folder (`out`, or one under the shared
-    folder), as `<table>.parquet`; tables it leaves unchanged are not rewritten, so a small
-    delete never copies the ledger. The deleted rows are returned.
+    Without `ids`, cancelled purchase orders are purged. When not refused, each table the delete
+    changes is written anew under a new folder (`out`, or one under the shared folder). Unchanged
+    tables are not copied; `manifest.parquet` there names the current place of all eleven. The
+    deleted rows are returned.
     """
     t = _tables(spark, root)
-    ids = ids if ids is not None else _discontinued_products(t)
+    if ids is None:
+        if table != "purchase_orders":
+            raise ValueError(f"ids of {table} to delete are needed")
+        ids = t["purchase_orders"].where(F.col("status") == "cancelled").select("id")
     deleted, after = deletion.delete_cascade(t, table, ids)
     if after is not None:
         target = out or fresh_dir(spark, "delete")
         for name, df in after.items():
             df.write.parquet(table_path(target, name))
+        places = [(name, table_path(target if name in after else root, name)) for name in t]
+        spark.createDataFrame(places, "table_name string, path string").coalesce(1).write.parquet(
+            table_path(target, "manifest"))
     return deleted
 
 
@@ -468,10 +474,20 @@ def create_products(spark: SparkSession, root: str, batch_id: int = 0, as_of=Non
 
 def demand_forecast(spark: SparkSession, root: str, as_of=None, history_days: int = 91,
                     horizon: int = 14) -> DataFrame:
-    """Daily demand forecast per product and warehouse for the coming days."""
+    """Daily demand forecast per active product and warehouse for the coming days."""
     t = _tables(spark, root)
-    return forecast.demand_forecast(t["inventory_transactions"], report_time(spark, t, as_of),
-                                    history_days, horizon)
+    active = t["products"].where(F.col("is_active")).select(F.col("id").alias("product_id"))
+    sales = t["inventory_transactions"].join(active, "product_id", "left_semi")
+    return forecast.demand_forecast(sales, report_time(spark, t, as_of), history_days, horizon)
+
+
+def forecast_stockout_days(spark: SparkSession, root: str, as_of=None,
+                           days: int = 30) -> DataFrame:
+    """Days until stockout of every alert at the forecast demand, beside the flat estimate."""
+    t = _tables(spark, root)
+    as_of = report_time(spark, t, as_of)
+    return forecast.stockout_days(low_stock_alerts_all(spark, root, as_of, days),
+                                  demand_forecast(spark, root, as_of))
 
 
 # Streams ------------------------------------------------------------------------------------

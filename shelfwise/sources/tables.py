@@ -11,6 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyarrow.parquet import read_schema
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +21,9 @@ from pyspark.sql import types as T
 from shelfwise.schema import REQUEST_SCHEMA, SCHEMAS, TABLES
 
 
+FOOTER_SCHEMES = ("file", "s3", "s3a", "gs")
+
+
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it in another type."""
 
@@ -42,9 +48,37 @@ def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
 
 
+def check_parts(spark: SparkSession, paths: list[str], name: str, declared: T.StructType) -> None:
+    """Raise `SchemaMismatch` if any part file lacks a declared column.
+
+    Tasks read the footers through pyarrow, so parts are checked on local disks and in the object
+    stores of `FOOTER_SCHEMES`; in other stores only the first part's schema is known.
+    """
+    if len(paths) < 2 or paths[0].split(":")[0] not in FOOTER_SCHEMES:
+        return
+    wanted = declared.fieldNames()
+
+    def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for uri in batch["path"].to_pylist():
+                store, path = FileSystem.from_uri(uri.replace("s3a:", "s3:", 1))
+                found = set(read_schema(path, filesystem=store).names)
+                lacking = [c for c in wanted if c not in found]
+                yield pa.RecordBatch.from_pydict({"path": [uri] * len(lacking), "column": lacking},
+                                                 pa.schema([("path", "str"), ("column", "str")]))
+
+    parts = spark.createDataFrame([(p,) for p in paths], "path string").repartition(
+        min(len(paths), 1_000))
+    first = parts.mapInArrow(missing, "path string, column string").first()
+    if first:
+        raise SchemaMismatch(f"table {name}: missing column {first.column} in {first.path}")
+
+
 def read_declared(spark: SparkSession, path: str, name: str, declared: T.StructType) -> DataFrame:
     """Read Parquet at `path` through `declared`, after checking the stored schema against it."""
-    check_schema(name, spark.read.parquet(path).schema, declared)
+    stored = spark.read.parquet(path)
+    check_schema(name, stored.schema, declared)
+    check_parts(spark, stored.inputFiles(), name, declared)
     return spark.read.schema(declared).parquet(path)
 
 

@@ -2,7 +2,6 @@
 (DuckDB): the same answers as the batch jobs over the full tables."""
 
 from shelfwise.operators.ledger_sql import TRANSFER_PAIRS_SQL
-from shelfwise.plans.alerts_sql import LOW_STOCK_ALERTS_ALL_SQL
 
 LEDGER_BALANCE_STREAM_SQL = """
 SELECT inventory_id, CAST(sum(quantity_change) AS BIGINT) AS balance, count(*) AS movements,
@@ -21,8 +20,6 @@ GROUP BY ALL
 
 TRANSFER_MATCHING_STREAM_SQL = TRANSFER_PAIRS_SQL
 
-LOW_STOCK_ALERTS_STREAM_SQL = LOW_STOCK_ALERTS_ALL_SQL
-
 INGEST_LEDGER_SQL = """
 WITH m AS (SELECT DISTINCT * FROM inventory_transactions),
 r AS (

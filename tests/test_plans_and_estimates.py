@@ -120,7 +120,7 @@ def _brute_forecast(root, as_of, history, horizon, alpha, prior):
         [as_of - timedelta(days=history), as_of]).fetchall()
     daily = defaultdict(lambda: defaultdict(float))
     for _, p, w, q, t in rows:
-        k = (as_of - t).days + 1
+        k = -((t - as_of) // timedelta(days=1))
         daily[(p, w)][k] -= q
     out = {}
     weights = sum((1 - alpha) ** (k - 1) for k in range(1, history + 1))
