@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ SAMPLE_DOCUMENTS = 8_000
 SAMPLE_CHARACTERS = 40_000
 FEATURES = 2_000
 LEAST_DOCUMENTS = 5
-MARGIN = 10.0
+MARGIN = 14.0
 STEPS = 300
 STEMS = (4, 5, 6, 7)
 
@@ -68,63 +67,66 @@ class SentenceModel:
         return -math.expm1(clean), found
 
 
-def _telling_features(bags: list[list[set[str]]], labels: np.ndarray) -> list[str]:
+def _all_features(text: str) -> set[str]:
+    return {f for word in set(_WORD.findall(text.lower())) for f in features(word)}
+
+
+def _telling_features(texts: list[str], labels: np.ndarray) -> list[str]:
     """Features found more often in documents of label 1 than chance allows among so many.
 
-    The test is the likelihood ratio of a feature's own share of label 1 to the share of all documents.
+    The test is the likelihood ratio of a feature's own share of label 1 to the share of all
+    documents. Only features that several documents of label 1 have are counted in the others.
     """
-    total, toxic = Counter(), Counter()
-    for sentences, label in zip(bags, labels):
-        words = set().union(*sentences)
-        total.update(words)
+    toxic, total = Counter(), Counter()
+    for text, label in zip(texts, labels):
         if label:
-            toxic.update(words)
+            toxic.update(_all_features(text))
+    toxic = Counter({f: n for f, n in toxic.items() if n >= LEAST_DOCUMENTS})
+    for text in texts:
+        total.update(toxic.keys() & _all_features(text))
     share = labels.mean()
     ratio = {}
-    for word, positive in toxic.items():
-        n = total[word]
-        if n >= LEAST_DOCUMENTS and positive > n * share:
+    for feature, positive in toxic.items():
+        n = total[feature]
+        if positive > n * share:
             negative = n - positive
-            ratio[word] = 2 * (positive * math.log(positive / (n * share))
-                               + (negative * math.log(negative / (n - n * share)) if negative else 0))
-    chance = 2 * math.log(len(total) + 1) + MARGIN
-    return sorted((w for w in ratio if ratio[w] > chance), key=lambda w: (-ratio[w], w))[:FEATURES]
+            ratio[feature] = 2 * (positive * math.log(positive / (n * share)) + (
+                negative * math.log(negative / (n - n * share)) if negative else 0))
+    chance = 2 * math.log(len(toxic) + 1) + MARGIN
+    return sorted((f for f in ratio if ratio[f] > chance), key=lambda f: (-ratio[f], f))[:FEATURES]
 
 
-def fit(texts: Iterable[str], labels: Iterable[int]) -> SentenceModel:
+def fit(texts: list[str], labels: list[int]) -> SentenceModel:
     """Learn the sentence model from whole documents and their labels (0 or 1).
 
     With labels of one kind only, or no telling feature, the model scores every text 0.
     """
-    labels = np.fromiter(labels, float)
-    known = ChunkCache(features)
-    bags = [[set().union(*map(known.__getitem__, set(_WORD.findall(s.lower()))))
-             for s in _SENTENCE.findall(t)] for t in texts]
-    if not 0 < labels.sum() < len(labels) or not (words := _telling_features(bags, labels)):
+    labels = np.array(labels, float)
+    if not 0 < labels.sum() < len(labels) or not (telling := _telling_features(texts, labels)):
         return SentenceModel(0.0, {})
-    number = {w: i for i, w in enumerate(words)}
-    word, sentence, document = [], [], []
-    for d, sentences in enumerate(bags):
-        for present in sentences:
-            if present := number.keys() & present:
-                word.extend(number[w] for w in present)
+    number = {f: i for i, f in enumerate(telling)}
+    feature, sentence, document = [], [], []
+    for d, text in enumerate(texts):
+        for part in _SENTENCE.findall(text):
+            if present := number.keys() & _all_features(part):
+                feature.extend(number[f] for f in present)
                 sentence.extend([len(document)] * len(present))
                 document.append(d)
-    word, sentence, document = map(np.array, (word, sentence, document))
-    weights = np.zeros(len(words) + 1)  # the last is the bias
+    feature, sentence, document = map(np.array, (feature, sentence, document))
+    weights = np.zeros(len(telling) + 1)  # the last is the bias
     mean, spread = np.zeros_like(weights), np.zeros_like(weights)
     positive = labels[document] == 1
     for step in range(1, STEPS + 1):
-        odds = weights[-1] + np.bincount(sentence, weights[word], len(document))
+        odds = weights[-1] + np.bincount(sentence, weights[feature], len(document))
         score = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         clean = np.exp(np.bincount(document, np.log1p(-np.minimum(score, 1 - 1e-9)), len(labels)))
         explained = clean / np.maximum(1 - clean, 1e-6)
         slope = np.where(positive, -score * explained[document], score)
-        gradient = np.r_[np.bincount(word, slope[sentence], len(words)), slope.sum()]
+        gradient = np.r_[np.bincount(feature, slope[sentence], len(telling)), slope.sum()]
         gradient[:-1] += 0.5 * weights[:-1]
         mean, spread = 0.9 * mean + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
         weights -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-    return SentenceModel(float(weights[-1]), {w: float(weights[i]) for w, i in number.items()})
+    return SentenceModel(float(weights[-1]), {f: float(weights[i]) for f, i in number.items()})
 
 
 def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
