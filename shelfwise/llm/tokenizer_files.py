@@ -11,14 +11,19 @@ from __future__ import annotations
 
 import json
 import re
+import string
 import struct
 from functools import lru_cache
+from unicodedata import normalize
 
 from shelfwise.llm.chunks import ChunkCache, split_before_words
 
 # Control characters that str.split() takes for white space and tokenizers do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
+# All signs but the apostrophe, which joins what follows it.
+_SIGNS = string.punctuation.replace("'", "")
+
 
 class TokenizerFile:
     """Encodes texts to little-endian unsigned 32-bit ids with the tokenizer stored at `path`."""
@@ -42,8 +47,9 @@ class TokenizerFile:
                 stored = json.load(file)
             self._special = [t["content"] for t in stored["added_tokens"]]
             self._cut = _cut_rule(stored)
-        self._first = ChunkCache(self._encode_whole)
-        self._spaced = ChunkCache(lambda chunk: self._encode_whole(" " + chunk))
+        self._first = ChunkCache(self._encode_chunk)
+        self._spaced = ChunkCache(lambda chunk: self._encode_chunk(" " + chunk))
+        self._parts = ChunkCache(self._encode_whole)
 
     def encode(self, text: str) -> bytes:
         if self._cut == "nowhere" or any(token in text for token in self._special):
@@ -55,6 +61,14 @@ class TokenizerFile:
             return self._encode_whole(text)
         return b"".join(map(self._first.__getitem__, text.split()))
 
+    def _encode_chunk(self, chunk: str) -> bytes:
+        """Signs after a letter or digit are tokens of their own, so both parts are looked up.
+        Letters that normalise to one with a combining mark don't count, as signs join the mark."""
+        word = chunk.rstrip(_SIGNS)
+        if word != chunk and normalize("NFC", word[-1:]).lower()[-1:].isalnum():
+            return self._parts[word] + self._parts[chunk[len(word):]]
+        return self._parts[chunk]
+
     def _encode_whole(self, text: str) -> bytes:
         ids = self._ids(text)
         return struct.pack(f"<{len(ids)}I", *ids)
