@@ -162,7 +162,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     buckets = texts.distinct()
     shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
     buckets = materialize(buckets.join(shared, "bucket"), "buckets")
-    sets = rows.where("shingles IS NOT NULL").select("node", "shingles")
+    met = buckets.select("node").distinct()
+    sets = materialize(rows.where("shingles IS NOT NULL").select("node", "shingles").join(
+        met.hint("merge"), "node").dropDuplicates(["node"]), "sets")
 
     tested = roots = None
     for number in range(MAX_ROUNDS):
@@ -172,9 +174,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
         if tested is not None:
             pairs = pairs.join(tested, ["node", "other"], "left_anti")
         pairs = materialize(pairs, "pairs")
-        needed = pairs.select("node").union(pairs.select("other")).distinct()
-        found = materialize(_similar(pairs, materialize(
-            sets.join(needed, "node").dropDuplicates(["node"]), "sets")), "similar")
+        found = materialize(_similar(pairs, sets), "similar")
         linked = found.where(F.col("similarity") >= similarity).select("node", "other")
         if linked.isEmpty():
             break
