@@ -174,7 +174,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
         if tested is not None:
             pairs = pairs.join(tested, ["node", "other"], "left_anti")
         pairs = materialize(pairs, "pairs")
-        found = materialize(_similar(pairs, sets), "similar")
+        if number:  # few texts are still in question
+            needed = pairs.select("node").union(pairs.select("other")).distinct()
+            compared = materialize(sets.join(needed, "node"), "compared")
+        else:
+            compared = sets
+        found = materialize(_similar(pairs, compared), "similar")
         linked = found.where(F.col("similarity") >= similarity).select("node", "other")
         if linked.isEmpty():
             break
