@@ -16,7 +16,6 @@ import json
 import struct
 import sys
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.chunks import ChunkCache, split_before_words
+from shelfwise.llm.chunks import ChunkCache, kept, split_before_words
 
 # The published split of byte-level tokenizers: contractions, words, numbers, signs, white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -153,9 +152,8 @@ def _without_unassigned(text: str) -> str:
     return "".join("§" if unicodedata.category(c) == "Cn" else c for c in text)
 
 
-@lru_cache(maxsize=2)
 def codec(path: str) -> BytePairCodec:
-    return BytePairCodec(path)
+    return kept(BytePairCodec, path)
 
 
 def encode_texts(df: DataFrame, tokenizer_path: str, text: str = "text",

@@ -8,6 +8,7 @@ that a dictionary answers for nearly all of them.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 # The characters of Unicode's White_Space property.
 SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -15,7 +16,7 @@ SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LOOSE_SPACE = re.compile(f" (?:[{SPACES}]|\\Z)")
 _CUT = re.compile(f" (?=[^{SPACES}])")
 
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 300_000
 LONGEST_CACHED = 64
 
 
@@ -38,3 +39,10 @@ class ChunkCache(dict):
                 self.clear()
             self[chunk] = value
         return value
+
+
+@lru_cache(maxsize=1)
+def kept(make, *arguments):
+    """`make(*arguments)`, made once while it is in use. A worker process keeps only the last such
+    object, so the caches of operators that run one after another do not add up."""
+    return make(*arguments)

@@ -14,7 +14,7 @@ A bucket of any size thus gives one pair per member and round.
 
 from __future__ import annotations
 
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.chunks import ChunkCache
+from shelfwise.llm.chunks import ChunkCache, kept
 from shelfwise.llm.components import connected_components
 from shelfwise.session import materialize
 
@@ -44,9 +44,8 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
 def _word_hashes() -> ChunkCache:
-    return ChunkCache(lambda word: xxhash.xxh64_intdigest(word))
+    return kept(ChunkCache, xxhash.xxh64_intdigest)
 
 
 def shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -13,10 +13,9 @@ import json
 import re
 import string
 import struct
-from functools import lru_cache
 from unicodedata import normalize
 
-from shelfwise.llm.chunks import ChunkCache, split_before_words
+from shelfwise.llm.chunks import ChunkCache, kept, split_before_words
 
 # Control characters that str.split() takes for white space and tokenizers do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -89,6 +88,5 @@ def _cut_rule(stored: dict) -> str:
     return "at white space" if drops_spaces and normal else "nowhere"
 
 
-@lru_cache(maxsize=4)
 def tokenizer_file(path: str) -> TokenizerFile:
-    return TokenizerFile(path)
+    return kept(TokenizerFile, path)
