@@ -15,6 +15,7 @@ A bucket of any size thus gives one pair per member and round.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,6 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 SLOTS_PER_BAND = 4
-MAX_ROUNDS = 6
 WORDS_PER_STEP = 250_000
 
 _HASH_BITS = 44
@@ -166,7 +166,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
         met.hint("merge"), "node").dropDuplicates(["node"]), "sets")
 
     tested = roots = None
-    for number in range(MAX_ROUNDS):
+    for number in count():
         members = buckets.withColumn("root", F.col("node")) if roots is None else buckets.join(
             roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         pairs = _candidates(members, number)
