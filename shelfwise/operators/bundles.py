@@ -76,29 +76,40 @@ def bundle_explosion(product_bundles: DataFrame, max_depth: int = 10) -> DataFra
     )
 
 
+def _without_dead_ends(edges: DataFrame, rounds: int) -> DataFrame:
+    """`edges` (src, dst) less those that lie on no cycle because a walk starts or ends there.
+
+    Every round strips the outermost products; it stops early once there are none.
+    """
+    edges = edges.checkpoint(eager=True)
+    left = edges.count()
+    for _ in range(rounds):
+        kept = edges.join(edges.select(F.col("dst").alias("src")), "src", "left_semi").join(
+            edges.select(F.col("src").alias("dst")), "dst", "left_semi").checkpoint(eager=True)
+        before, left = left, kept.count()
+        edges = kept
+        if left in (0, before):
+            break
+    return edges
+
+
 def bundle_cycles(product_bundles: DataFrame, max_depth: int = 10) -> DataFrame:
     """Products on a directed cycle of 2..max_depth lines, with the shortest such cycle length.
 
-    A breadth-first walk from every product that has both incoming and outgoing lines records
-    the first level at which it returns to its start: the shortest closed walk through a
-    product is a simple cycle, so that level is the shortest cycle length. Each (start, product)
-    pair is expanded only at the level it is first reached.
+    Bundle lines that lead nowhere are stripped first, which leaves little more than the cycles. A
+    breadth-first walk from every product left records the first level at which it returns to its
+    start: the shortest closed walk through a product is a simple cycle, so that level is the
+    shortest cycle length. Each (start, product) pair is expanded only at the level it is first
+    reached.
     """
     spark = product_bundles.sparkSession
     shared_dir(spark)
-    edges = (
+    edges = _without_dead_ends(
         product_bundles.where(F.col("bundle_id") != F.col("component_id"))
         .select(F.col("bundle_id").alias("src"), F.col("component_id").alias("dst"))
-        .distinct()
-        .persist()
-    )
-    starts = edges.select(F.col("src").alias("start")).distinct().join(
-        edges.select(F.col("dst").alias("start")).distinct(), "start"
-    )
-    frontier = edges.join(starts.withColumnRenamed("start", "src"), "src").select(
-        F.col("src").alias("start"), F.col("dst").alias("node")
-    )
-    seen = frontier
+        .distinct(), max_depth)
+    frontier = edges.select(F.col("src").alias("start"), F.col("dst").alias("node"))
+    seen = None
     found: list[DataFrame] = []
     for depth in range(1, max_depth + 1):
         frontier = frontier.checkpoint(eager=True)
@@ -110,15 +121,14 @@ def bundle_cycles(product_bundles: DataFrame, max_depth: int = 10) -> DataFrame:
                                  F.lit(depth).alias("cycle_length")))
         if depth == max_depth:
             break
-        nxt = (
+        seen = frontier if seen is None else seen.unionByName(frontier)
+        frontier = (
             frontier.where(F.col("start") != F.col("node"))
             .join(edges.withColumnRenamed("src", "node"), "node")
             .select("start", F.col("dst").alias("node"))
             .distinct()
             .join(seen, ["start", "node"], "left_anti")
         )
-        frontier = nxt
-        seen = seen.unionByName(nxt).checkpoint(eager=True)
     if not found:
         return spark.createDataFrame([], "bundle_id bigint, cycle_length int")
     out = found[0]

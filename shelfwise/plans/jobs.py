@@ -459,15 +459,21 @@ def assign_ids(spark: SparkSession, root: str, scope: str = "global") -> DataFra
         "request_seq", "product_id", "stock_id")
 
 
-def create_products(spark: SparkSession, root: str, batch_id: int = 0, as_of=None,
+def create_products(spark: SparkSession, root: str, batch_id: int | None = None, as_of=None,
                     scope: str = "global", store: str | None = None) -> DataFrame:
-    """Onboard the request log as one batch; re-running the same batch changes nothing."""
+    """Onboard the request log as one batch; re-running the same batch changes nothing.
+
+    Without `batch_id`, requests added since the last call become the next batch, and the outcomes
+    of the whole log are returned.
+    """
     t = _tables(spark, root)
     as_of = report_time(spark, t, as_of)
     store = store or state_dir(spark, "create_products_batch", root, as_of.isoformat(),
                                scope) + "/store"
-    return onboarding_plan.create_products(t, _requests(spark, root), as_of, store, batch_id,
-                                           scope)
+    requests = _requests(spark, root)
+    if batch_id is None:
+        return onboarding_plan.create_new_products(t, requests, as_of, store, scope)
+    return onboarding_plan.create_products(t, requests, as_of, store, batch_id, scope)
 
 
 # Forecast -----------------------------------------------------------------------------------

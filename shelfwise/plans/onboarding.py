@@ -32,6 +32,19 @@ def create_products(tables: Mapping[str, DataFrame], raw: DataFrame, as_of, stor
     return sinks.read_batch(spark, store, batch_id).select(*ob.OUTCOME_COLUMNS)
 
 
+def create_new_products(tables: Mapping[str, DataFrame], raw: DataFrame, as_of, store: str,
+                        scope: str = "global") -> DataFrame:
+    """Onboard the requests that no batch has handled yet as the next batch, and return the outcomes
+    of all batches. Without new requests nothing is written."""
+    spark = raw.sparkSession
+    earlier = sinks.read_store(spark, store)
+    new = raw if earlier is None else raw.join(
+        earlier.select("request_seq"), "request_seq", "left_anti")
+    if earlier is None or not new.isEmpty():
+        create_products(tables, raw, as_of, store, sinks.next_batch_id(spark, store), scope)
+    return store_outcomes(spark, store)
+
+
 def store_outcomes(spark, store: str) -> DataFrame | None:
     """Outcomes of every complete batch in the store."""
     rows = sinks.read_store(spark, store)

@@ -65,7 +65,7 @@ def batch_path(store: str, batch_id: int) -> str:
     return f"{store.rstrip('/')}/batch_id={int(batch_id)}"
 
 
-def _complete_attempt(spark: SparkSession, folder: str) -> str | None:
+def complete_attempt(spark: SparkSession, folder: str) -> str | None:
     """The first finished attempt folder under one batch folder, if any."""
     if not path_exists(spark, folder):
         return None
@@ -78,22 +78,35 @@ def _complete_attempt(spark: SparkSession, folder: str) -> str | None:
     return done[0] if done else None
 
 
+def numbered_folders(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """The numbers of the folders `<prefix><number>` in `path`, in order."""
+    if not path_exists(spark, path):
+        return []
+    fs, hpath, _ = _fs(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+    return sorted(int(n.removeprefix(prefix)) for n in names if n.startswith(prefix))
+
+
+def folder_size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under `path`."""
+    fs, hpath, _ = _fs(spark, path)
+    return fs.getContentSummary(hpath).getLength()
+
+
 def batch_complete(spark: SparkSession, store: str, batch_id: int) -> bool:
-    return _complete_attempt(spark, batch_path(store, batch_id)) is not None
+    return complete_attempt(spark, batch_path(store, batch_id)) is not None
 
 
 def complete_batches(spark: SparkSession, store: str) -> list[str]:
     """The finished attempt of every batch in the store."""
-    if not path_exists(spark, store):
-        return []
-    fs, hpath, _ = _fs(spark, store)
-    out = []
-    for status in fs.listStatus(hpath):
-        if status.isDirectory() and status.getPath().getName().startswith("batch_id="):
-            attempt = _complete_attempt(spark, status.getPath().toString())
-            if attempt:
-                out.append(attempt)
-    return sorted(out)
+    attempts = [complete_attempt(spark, batch_path(store, n))
+                for n in numbered_folders(spark, store, "batch_id=")]
+    return [a for a in attempts if a]
+
+
+def next_batch_id(spark: SparkSession, store: str) -> int:
+    """The number after the last batch begun in the store."""
+    return max(numbered_folders(spark, store, "batch_id="), default=-1) + 1
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame | None:
@@ -117,7 +130,7 @@ def write_batch(rows: DataFrame, store: str, batch_id: int) -> bool:
 
 
 def read_batch(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
-    attempt = _complete_attempt(spark, batch_path(store, batch_id))
+    attempt = complete_attempt(spark, batch_path(store, batch_id))
     if attempt is None:
         raise LookupError(f"batch {batch_id} has not been written")
     return spark.read.schema(ONBOARDING_SCHEMA).parquet(attempt)

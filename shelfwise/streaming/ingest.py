@@ -94,11 +94,16 @@ class IngestStore:
         paths = [p for p in self._paths(spark, self.quarantine) if path_exists(spark, p)]
         if not paths:
             return None
-        return read_attempts(spark, self.quarantine, paths, f"{_LEDGER_DDL}, reason string",
+        return read_attempts(spark, self.quarantine, paths, f"{_LEDGER_DDL}, reason string, day date",
                              "epoch bigint, attempt string")
 
-    def ingested_ids(self, spark: SparkSession) -> DataFrame | None:
-        parts = [df.select("id") for df in (self.read_accepted(spark), self.read_quarantine(spark))
+    def ingested_ids(self, spark: SparkSession, days: list) -> DataFrame | None:
+        """Ids of the movements ingested for `days` (null: those without a date)."""
+        wanted = F.col("day").isin([d for d in days if d is not None])
+        if None in days:
+            wanted = wanted | F.col("day").isNull()
+        parts = [df.where(wanted).select("id")
+                 for df in (self.read_accepted(spark), self.read_quarantine(spark))
                  if df is not None]
         if not parts:
             return None
@@ -110,21 +115,26 @@ class IngestStore:
             return False
         attempt = new_attempt()
         cols = [f.name for f in SCHEMAS["inventory_transactions"].fields]
-        checked = checked.persist()
-        checked.where(F.col("reason").isNotNull()).select(*cols, "reason").write.parquet(
-            f"{self.quarantine}/epoch={batch_id:012d}/{attempt}")
-        checked.where(F.col("reason").isNull()).select(
-            *cols, F.to_date("created_at").alias("day")
-        ).write.partitionBy("day").parquet(f"{self.accepted}/epoch={batch_id:012d}/{attempt}")
+        # Few files per day, and several for a day that holds much.
+        checked = checked.withColumn("day", F.to_date("created_at")).hint(
+            "rebalance", F.col("day")).persist()
+        checked.where(F.col("reason").isNotNull()).select(*cols, "reason", "day").write.partitionBy(
+            "day").parquet(f"{self.quarantine}/epoch={batch_id:012d}/{attempt}")
+        checked.where(F.col("reason").isNull()).select(*cols, "day").write.partitionBy(
+            "day").parquet(f"{self.accepted}/epoch={batch_id:012d}/{attempt}")
         checked.unpersist()
         return True
 
 
 def ingest_batch(batch: DataFrame, inventory: DataFrame, store: IngestStore, batch_id: int) -> None:
-    """Check and write one micro-batch, skipping movement ids ingested before."""
+    """Check and write one micro-batch, skipping movement ids ingested before.
+
+    Copies of a movement are identical, so earlier ones are looked for only in the batch's days.
+    """
     spark = batch.sparkSession
     fresh = dedupe_ledger(batch)
-    seen = store.ingested_ids(spark)
+    days = [row.day for row in batch.select(F.to_date("created_at").alias("day")).distinct().collect()]
+    seen = store.ingested_ids(spark, days)
     if seen is not None:
         fresh = fresh.join(seen, "id", "left_anti")
     store.write(movement_reason(fresh, inventory), batch_id)

@@ -1,23 +1,22 @@
 """A keyed result table that streaming jobs upsert into, one version per micro-batch.
 
-Without a transactional table format, an upsert writes a new version: the previous version's
-rows whose key is not in the batch, plus the batch's rows. A version is published by the file
-committer's `_SUCCESS` marker; readers take the highest complete version. A micro-batch that a
-restarted query replays (same batch id) finds its version complete and writes nothing, so a
-restart never applies a batch twice. Each attempt writes its own new folder, so a crashed
-attempt is ignored rather than overwritten.
+Without a transactional table format, an upsert appends the batch's rows as a version of its own,
+so it costs what the batch changed. Readers take the newest row of every key from the last whole
+table and the changes after it. Once these changes are as large as the whole table, they are merged
+into a new one; over time that rewrites no more than was appended.
+
+A version is published by the file committer's `_SUCCESS` marker. A micro-batch that a restarted
+query replays (same batch id) finds its version complete and writes nothing, so a restart never
+applies a batch twice. Each attempt writes its own new folder, so a crashed attempt is ignored
+rather than overwritten.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.sources.sinks import _fs, is_attempt, new_attempt, path_exists
-
-_VERSION = re.compile(r"^version=(\d+)$")
+from shelfwise.sources.sinks import complete_attempt, folder_size, new_attempt, numbered_folders
 
 
 class SnapshotTable:
@@ -25,56 +24,65 @@ class SnapshotTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
 
-    def _versions(self, spark: SparkSession) -> dict[int, str]:
-        if not path_exists(spark, self.path):
-            return {}
-        fs, hpath, jvm = _fs(spark, self.path)
-        out: dict[int, str] = {}
-        for st in fs.listStatus(hpath):
-            m = _VERSION.match(st.getPath().getName())
-            if not (st.isDirectory() and m):
-                continue
-            done = sorted(
-                a.getPath().toString() for a in fs.listStatus(st.getPath())
-                if a.isDirectory() and is_attempt(a.getPath().getName())
-                and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
-            )
-            if done:
-                out[int(m.group(1))] = done[0]
-        return out
+    def _folder(self, kind: str, version: int) -> str:
+        return f"{self.path}/{kind}/version={version:012d}"
+
+    def _parts(self, spark: SparkSession, before: int | None) -> tuple[int, str | None, list[str]]:
+        """Number and folder of the last whole table before a version, and the changes after it."""
+        def earlier(kind: str) -> list[int]:
+            numbers = numbered_folders(spark, f"{self.path}/{kind}", "version=")
+            return [n for n in numbers if before is None or n < before]
+
+        at, whole = -1, None
+        for number in reversed(earlier("whole")):
+            whole = complete_attempt(spark, self._folder("whole", number))
+            if whole:
+                at = number
+                break
+        changes = [complete_attempt(spark, self._folder("changes", n))
+                   for n in earlier("changes") if n > at]
+        return at, whole, [c for c in changes if c]
+
+    def previous(self, spark: SparkSession, batch_id: int | None) -> DataFrame | None:
+        """The table as it was before `batch_id` (null: as it is now), if it has any version."""
+        at, whole, changes = self._parts(spark, batch_id)
+        base = spark.read.parquet(whole) if whole else None
+        if not changes:
+            return base
+        rows = spark.read.option("basePath", f"{self.path}/changes").parquet(*changes).drop("attempt")
+        if base is not None:
+            rows = rows.unionByName(base.withColumn("version", F.lit(at)))
+        values = [c for c in rows.columns if c not in (*self.keys, "version")]
+        return rows.groupBy(*self.keys).agg(*[F.max_by(c, "version").alias(c) for c in values])
 
     def latest(self, spark: SparkSession) -> DataFrame | None:
-        versions = self._versions(spark)
-        if not versions:
-            return None
-        return spark.read.parquet(versions[max(versions)])
-
-    def previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """The latest complete version before `batch_id`, if any."""
-        earlier = {v: p for v, p in self._versions(spark).items() if v < batch_id}
-        return spark.read.parquet(earlier[max(earlier)]) if earlier else None
+        return self.previous(spark, None)
 
     def done(self, spark: SparkSession, batch_id: int) -> bool:
-        return batch_id in self._versions(spark)
+        return any(complete_attempt(spark, self._folder(kind, batch_id))
+                   for kind in ("changes", "whole"))
 
     def publish(self, rows: DataFrame, batch_id: int) -> bool:
-        """Write `rows` as version `batch_id` unless that version is complete already."""
+        """Write `rows` as the whole table of version `batch_id`; False if that version is done."""
         if self.done(rows.sparkSession, batch_id):
             return False
-        rows.write.parquet(f"{self.path}/version={int(batch_id):012d}/{new_attempt()}")
+        rows.write.parquet(f"{self._folder('whole', batch_id)}/{new_attempt()}")
         return True
 
     def upsert(self, batch: DataFrame, batch_id: int) -> bool:
-        """Publish version `batch_id` = previous version updated with `batch`; False if done."""
+        """Add or replace the rows of `batch`, one per key, as version `batch_id`; False if done."""
         spark = batch.sparkSession
         if self.done(spark, batch_id):
             return False
-        old = self.previous(spark, batch_id)
-        rows = batch
-        if old is not None:
-            rows = old.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(
-                batch.select(*old.columns))
-        return self.publish(rows, batch_id)
+        _, whole, changes = self._parts(spark, batch_id)
+        if not whole:
+            return self.publish(batch, batch_id)
+        added = f"{self._folder('changes', batch_id)}/{new_attempt()}"
+        batch.write.parquet(added)
+        if sum(folder_size(spark, c) for c in [*changes, added]) >= folder_size(spark, whole):
+            self.previous(spark, batch_id + 1).write.parquet(
+                f"{self._folder('whole', batch_id)}/{new_attempt()}")
+        return True
 
 
 def read_or_empty(table: SnapshotTable, spark: SparkSession, schema: str) -> DataFrame:
