@@ -7,9 +7,10 @@ shingle is dropped once its next event comes after every slot's. Two texts agree
 probability Jaccard similarity, which is the Jaccard similarity where no shingle repeats.
 
 Slots are joined into bands, and texts that share a band meet in a bucket. Pairs are formed only
-with one leader per bucket and verified by the Jaccard similarity of their whole shingle sets. Later
-rounds draw new leaders in all buckets that still hold several classes, until a round finds no link.
-A bucket of any size thus gives one pair per member and round.
+with a few leaders per bucket and verified by the Jaccard similarity of their whole shingle sets.
+A common passage can fill a bucket with texts of many classes, whose few links leaders would seldom
+meet. Later rounds therefore divide the buckets that still hold several classes by a second band,
+until a round finds no link. A bucket of any size thus gives a few pairs per member and round.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS = 20
 SLOTS_PER_BAND = 4
+LEADERS = 4
+SECOND_BANDS = 5
 WORDS_PER_STEP = 250_000
 
 _HASH_BITS = 44
@@ -120,22 +123,39 @@ def _digest(text: Column) -> Column:
     return F.unhex(F.md5(F.lower(F.coalesce(text, F.lit("")))))
 
 
-def _candidates(members: DataFrame, round_number: int) -> DataFrame:
-    """node and leader: every member of a bucket of several classes, with the one drawn to lead it.
+def _candidates(members: DataFrame, draw: Column) -> DataFrame:
+    """Every member of a bucket of several classes with the leaders of other classes in it.
 
-    The first round prefers the same leaders in all buckets, so that large groups of copies give few
-    distinct pairs; later rounds draw anew in each bucket.
+    The members fall into `LEADERS` parts, each led by the one of least `draw`.
     """
-    draw = F.xxhash64("node") if round_number == 0 else F.xxhash64(
-        "node", "bucket", F.lit(round_number))
-    leaders = members.groupBy("bucket").agg(
+    part = F.pmod(F.xxhash64("node", F.lit("part")), F.lit(LEADERS))
+    parts = members.groupBy("bucket", part.alias("part")).agg(
         F.min(F.struct(draw.alias("draw"), "node", "root")).alias("leader"),
-        F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    return members.join(leaders, "bucket").where(F.col("root") != F.col("leader.root")).select(
+        F.min("root").alias("low"), F.max("root").alias("high"))
+    leaders = parts.groupBy("bucket").agg(
+        F.collect_list("leader").alias("leaders"), F.min("low").alias("low"),
+        F.max("high").alias("high")).where("low != high").select("bucket", "leaders")
+    return members.join(leaders, "bucket").select(
+        "node", "root", F.explode("leaders").alias("leader")
+    ).where(F.col("root") != F.col("leader.root")).select(
         F.greatest("node", "leader.node").alias("node"),
         F.least("node", "leader.node").alias("other")).distinct()
 
 
+def _divided(members: DataFrame, bands: DataFrame, number: int) -> DataFrame:
+    """The members of buckets of several classes, in one smaller bucket per second band.
+
+    Two rounds in a row go through all pairs of bands.
+    """
+    mixed = members.groupBy("bucket").agg(
+        F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    steps = [(number * SECOND_BANDS + i) % (BANDS // 2) + 1 for i in range(SECOND_BANDS)]
+    second = [F.get("buckets", (F.col("band") + step) % BANDS) for step in steps]
+    return members.join(mixed.select("bucket"), "bucket").join(bands, "node").select(
+        "node", "root", F.explode(F.array(
+            *[F.xxhash64("bucket", band, F.lit(number)) for band in second])).alias("bucket"))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs with their exact Jaccard similarity."""
     one = sets.select("node", F.col("shingles").alias("one"))
@@ -157,33 +177,35 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     rows = docs.select(F.col(key), _digest(F.col(text)).alias("node"),
                        F.arrow_udf(_signed, _SIGNED)(F.col(text)).alias("signed"))
     rows = materialize(rows.select(key, "node", "signed.buckets", "signed.shingles"), "signatures")
-    texts = rows.where("buckets IS NOT NULL").select("node", F.explode("buckets").alias("bucket"))
+    texts = rows.where("buckets IS NOT NULL").select(
+        "node", F.posexplode("buckets").alias("band", "bucket"))
     buckets = texts.distinct()
     shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
     buckets = materialize(buckets.join(shared, "bucket"), "buckets")
     met = buckets.select("node").distinct()
-    sets = materialize(rows.where("shingles IS NOT NULL").select("node", "shingles").join(
+    sets = materialize(rows.where("shingles IS NOT NULL").select("node", "buckets", "shingles").join(
         met.hint("merge"), "node").dropDuplicates(["node"]), "sets")
 
-    tested = roots = None
+    roots = None
     for number in count():
-        members = buckets.withColumn("root", F.col("node")) if roots is None else buckets.join(
-            roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        pairs = _candidates(members, number)
-        if tested is not None:
-            pairs = pairs.join(tested, ["node", "other"], "left_anti")
-        pairs = materialize(pairs, "pairs")
+        if roots is None:  # the same leaders in all buckets: copies of one text give few pairs
+            members, draw = buckets.withColumn("root", F.col("node")), F.xxhash64("node")
+        else:
+            members = buckets.join(roots, "node", "left").withColumn(
+                "root", F.coalesce("root", "node"))
+            members = materialize(
+                _divided(members, sets.select("node", "buckets"), number), "members")
+            draw = F.xxhash64("node", "bucket")
+        pairs = materialize(_candidates(members, draw), "pairs")
         if number:  # few texts are still in question
             needed = pairs.select("node").union(pairs.select("other")).distinct()
             compared = materialize(sets.join(needed, "node"), "compared")
         else:
             compared = sets
-        found = materialize(_similar(pairs, compared), "similar")
-        linked = found.where(F.col("similarity") >= similarity).select("node", "other")
+        linked = materialize(_similar(pairs, compared).where(
+            F.col("similarity") >= similarity).select("node", "other"), "linked")
         if linked.isEmpty():
             break
-        pairs = pairs.select("node", "other")
-        tested = pairs if tested is None else tested.unionByName(pairs)
         known = [] if roots is None else [roots.withColumnRenamed("root", "other")]
         roots = connected_components(reduce(DataFrame.unionByName, known, linked))
 
