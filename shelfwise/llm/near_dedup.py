@@ -6,22 +6,24 @@ each event at a random slot of the signature. A slot keeps the shingle whose eve
 shingle is dropped once its next event comes after every slot's. Two texts agree in a slot with their
 probability Jaccard similarity, which is the Jaccard similarity where no shingle repeats.
 
-Slots are joined into bands, and texts that share a band meet in a bucket. Pairs are formed only
-with a few leaders per bucket and verified by the Jaccard similarity of their whole shingle sets.
-A common passage can fill a bucket with texts of many classes, whose few links leaders would seldom
-meet. Later rounds therefore divide the buckets that still hold several classes by a second band,
-until a round finds no link. A bucket of any size thus gives a few pairs per member and round.
+Slots are joined into bands, and texts that share a band meet in a bucket. Pairs are first formed
+only with a few leaders per bucket and verified by the Jaccard similarity of their whole shingle
+sets, so that a bucket of any size gives a few pairs per member and round. The shortest and the
+longest text always lead, since a template may link texts that are not similar to each other. Once
+leaders find few links, an exact join settles the buckets that still hold several classes: it pairs
+all texts of different classes whose sizes and rarest common shingle allow the similarity.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.chunks import ChunkCache, kept
@@ -33,7 +35,8 @@ SIMILARITY = 0.8
 BANDS = 20
 SLOTS_PER_BAND = 4
 LEADERS = 4
-SECOND_BANDS = 5
+LEAST_YIELD = 0.1
+SIZE_STEP = 1.03
 WORDS_PER_STEP = 250_000
 
 _HASH_BITS = 44
@@ -126,15 +129,21 @@ def _digest(text: Column) -> Column:
 def _candidates(members: DataFrame, draw: Column) -> DataFrame:
     """Every member of a bucket of several classes with the leaders of other classes in it.
 
-    The members fall into `LEADERS` parts, each led by the one of least `draw`.
+    The members fall into `LEADERS` parts, each led by the one of least `draw`. The shortest and the
+    longest member lead as well.
     """
     part = F.pmod(F.xxhash64("node", F.lit("part")), F.lit(LEADERS))
+    sized = F.struct("size", "node", "root")
     parts = members.groupBy("bucket", part.alias("part")).agg(
         F.min(F.struct(draw.alias("draw"), "node", "root")).alias("leader"),
+        F.min(sized).alias("shortest"), F.max(sized).alias("longest"),
         F.min("root").alias("low"), F.max("root").alias("high"))
+    place = lambda leader: F.struct(leader["node"].alias("node"), leader["root"].alias("root"))
     leaders = parts.groupBy("bucket").agg(
-        F.collect_list("leader").alias("leaders"), F.min("low").alias("low"),
-        F.max("high").alias("high")).where("low != high").select("bucket", "leaders")
+        F.collect_list(place(F.col("leader"))).alias("leaders"), F.min("shortest").alias("shortest"),
+        F.max("longest").alias("longest"), F.min("low").alias("low"), F.max("high").alias("high")
+    ).where("low != high").select("bucket", F.array_union("leaders", F.array(
+        place(F.col("shortest")), place(F.col("longest")))).alias("leaders"))
     return members.join(leaders, "bucket").select(
         "node", "root", F.explode("leaders").alias("leader")
     ).where(F.col("root") != F.col("leader.root")).select(
@@ -142,18 +151,42 @@ def _candidates(members: DataFrame, draw: Column) -> DataFrame:
         F.least("node", "leader.node").alias("other")).distinct()
 
 
-def _divided(members: DataFrame, bands: DataFrame, number: int) -> DataFrame:
-    """The members of buckets of several classes, in one smaller bucket per second band.
-
-    Two rounds in a row go through all pairs of bands.
-    """
+def _unsettled(members: DataFrame) -> DataFrame:
+    """node and root of the members of buckets of several classes."""
     mixed = members.groupBy("bucket").agg(
         F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    steps = [(number * SECOND_BANDS + i) % (BANDS // 2) + 1 for i in range(SECOND_BANDS)]
-    second = [F.get("buckets", (F.col("band") + step) % BANDS) for step in steps]
-    return members.join(mixed.select("bucket"), "bucket").join(bands, "node").select(
-        "node", "root", F.explode(F.array(
-            *[F.xxhash64("bucket", band, F.lit(number)) for band in second])).alias("bucket"))
+    return members.join(mixed.select("bucket"), "bucket").select("node", "root").distinct()
+
+
+def _possible(texts: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of `texts` (node, root, shingles) of different classes that can be similar enough.
+
+    Shingles have one order: first those of a single class, then the others from rare to frequent.
+    Two texts share no more than what follows their first common shingle in either. What follows a
+    shingle thus bounds the size of the other text, and texts are joined by shingle and both sizes.
+    A template that fills too little of its texts comes too late in their order to join them.
+    """
+    each = texts.select("node", "root", F.array_distinct("shingles").alias("shingles")).select(
+        "node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    common = each.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("texts"), F.min("root").alias("low"), F.max("root").alias("high")
+    ).where("low != high").select("shingle", "texts")
+    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("texts"), F.desc("shingle")))
+    level = lambda size: F.floor(F.log(size) / math.log(SIZE_STEP)).cast("int")
+    least = F.col("size") * similarity - 1e-6
+    most = F.least(F.col("size") / similarity,
+                   F.col("left") * (1 + 1 / similarity) - F.col("size")) + 1e-6
+    groups = each.join(common, "shingle").withColumn("left", left).where(most >= least).select(
+        "node", "root", "shingle", level(F.col("size")).alias("level"),
+        F.explode(F.sequence(level(least), level(most))).alias("other_level")
+    ).groupBy("shingle", "level", "other_level", "root").agg(F.collect_list("node").alias("nodes"))
+    groups = materialize(groups, "rare_shingles")
+    others = groups.select("shingle", F.col("level").alias("other_level"),
+                           F.col("other_level").alias("level"), F.col("root").alias("other_root"),
+                           F.col("nodes").alias("others"))
+    return groups.join(others, ["shingle", "level", "other_level"]).where(
+        "root > other_root").select(F.explode("nodes").alias("node"), "others").select(
+        "node", F.explode("others").alias("other")).distinct()
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -178,36 +211,46 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                        F.arrow_udf(_signed, _SIGNED)(F.col(text)).alias("signed"))
     rows = materialize(rows.select(key, "node", "signed.buckets", "signed.shingles"), "signatures")
     texts = rows.where("buckets IS NOT NULL").select(
-        "node", F.posexplode("buckets").alias("band", "bucket"))
-    buckets = texts.distinct()
+        "node", F.size("shingles").alias("size"), F.posexplode("buckets").alias("band", "bucket"))
+    buckets = texts.drop("band").distinct()
     shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
     buckets = materialize(buckets.join(shared, "bucket"), "buckets")
     met = buckets.select("node").distinct()
-    sets = materialize(rows.where("shingles IS NOT NULL").select("node", "buckets", "shingles").join(
+    sets = materialize(rows.where("shingles IS NOT NULL").select("node", "shingles").join(
         met.hint("merge"), "node").dropDuplicates(["node"]), "sets")
 
     roots = None
+
+    def members() -> DataFrame:
+        if roots is None:
+            return buckets.withColumn("root", F.col("node"))
+        return buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+    def merged(linked: DataFrame) -> DataFrame:
+        known = [] if roots is None else [roots.withColumnRenamed("root", "other")]
+        return connected_components(reduce(DataFrame.unionByName, known, linked))
+
+    def links(pairs: DataFrame, compared: DataFrame) -> DataFrame:
+        return materialize(_similar(pairs, compared).where(
+            F.col("similarity") >= similarity).select("node", "other"), "linked")
+
     for number in count():
-        if roots is None:  # the same leaders in all buckets: copies of one text give few pairs
-            members, draw = buckets.withColumn("root", F.col("node")), F.xxhash64("node")
-        else:
-            members = buckets.join(roots, "node", "left").withColumn(
-                "root", F.coalesce("root", "node"))
-            members = materialize(
-                _divided(members, sets.select("node", "buckets"), number), "members")
-            draw = F.xxhash64("node", "bucket")
-        pairs = materialize(_candidates(members, draw), "pairs")
+        # The first leaders are the same in all buckets: copies of one text give few pairs.
+        draw = F.xxhash64("node", "bucket", F.lit(number)) if number else F.xxhash64("node")
+        pairs, compared = materialize(_candidates(members(), draw), "pairs"), sets
         if number:  # few texts are still in question
             needed = pairs.select("node").union(pairs.select("other")).distinct()
             compared = materialize(sets.join(needed, "node"), "compared")
-        else:
-            compared = sets
-        linked = materialize(_similar(pairs, compared).where(
-            F.col("similarity") >= similarity).select("node", "other"), "linked")
-        if linked.isEmpty():
+        linked = links(pairs, compared)
+        found = linked.count()
+        if found:
+            roots = merged(linked)
+        if found <= LEAST_YIELD * pairs.count():
             break
-        known = [] if roots is None else [roots.withColumnRenamed("root", "other")]
-        roots = connected_components(reduce(DataFrame.unionByName, known, linked))
+    unsettled = materialize(sets.join(_unsettled(members()), "node"), "unsettled")
+    linked = links(materialize(_possible(unsettled, similarity), "pairs"), unsettled)
+    if not linked.isEmpty():
+        roots = merged(linked)
 
     alone = F.col("shingles").isNull()
     named = rows.select(key, "node", alone.alias("alone"), F.col("node").alias("text_md5"))

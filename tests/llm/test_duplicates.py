@@ -61,6 +61,36 @@ def test_near_duplicate_classes_equal_brute_force(spark):
     assert near_dedup.drop_near_duplicates(frame(spark, rows)).count() == len(set(root.values()))
 
 
+def test_one_text_links_many_that_are_not_similar_to_each_other(spark):
+    # Made up: 1,000 texts that add 44 words each to a template, 50 that each lack another part of a
+    # text, and 30 whose common passage is too short to link them.
+    template = [f"t{i}" for i in range(204)]
+    rows = [(0, template)] + [
+        (i, template + [f"own{i}x{j}" for j in range(44)]) for i in range(1, 1_001)]
+    whole = [f"p{i}" for i in range(504)]
+    rows += [(2_000, whole)] + [(2_001 + i, whole[:8 * i] + whole[8 * i + 80:]) for i in range(50)]
+    rows += [(3_000 + i, template[:100] + [f"else{i}x{j}" for j in range(16)]) for i in range(30)]
+    found = near_dedup.near_duplicates(
+        frame(spark, [(i, " ".join(words)) for i, words in rows])).collect()
+    assert {r.doc_id: r.class_id for r in found} == {
+        i: i // 2_000 * 2_000 if i < 3_000 else i for i, _ in rows}
+
+
+def test_all_similar_pairs_of_different_classes_are_possible(spark):
+    draw = random.Random(5)
+    sets = {}
+    for i in range(150):
+        base = range(i % 3 * 40, i % 3 * 40 + draw.randrange(30, 60))
+        sets[i] = {x for x in base if draw.random() > 0.08} | {1_000 + i * 9 + j for j in range(i % 9)}
+    texts = spark.createDataFrame([(i, i // 2, sorted(s)) for i, s in sets.items()],
+                                  "node int, root int, shingles array<int>")
+    similar = {(a, b) for a in sets for b in sets
+               if a // 2 > b // 2 and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    possible = {(r.node, r.other) for r in near_dedup._possible(texts, 0.8).collect()}
+    assert similar and similar <= possible
+    assert len(possible) < 150 * 149 / 4
+
+
 def test_near_duplicates_of_odd_rows(spark):
     rows = near_dedup.near_duplicates(frame(spark)).collect()
     assert len(rows) == len(ODD_TEXTS)
