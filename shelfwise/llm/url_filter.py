@@ -17,8 +17,8 @@ from shelfwise.session import materialize
 
 DAMPING = 0.85
 THRESHOLD = 0.5
-MAX_ROUNDS = 20
 TOLERANCE = 1e-3
+PRECISION = 1e-9
 
 _LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 
@@ -58,8 +58,10 @@ def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
 
     `seeds` has host, trust and distrust from 0 to 1. Each round passes `DAMPING` of what a host
     received on: trust in shares over the links it has, distrust in shares over the links it gets.
-    Rounds end when nothing above `TOLERANCE` moves, or after `MAX_ROUNDS`. Each is written to the
-    shared folder, so no round is computed twice.
+    Nothing is dropped, since many small amounts can add up at one host. Rounds end when all that is
+    still to come moves no score by more than `TOLERANCE` and none across `THRESHOLD`; an amount
+    below `PRECISION` counts as nothing. Each round is written to the shared folder, so none is
+    computed twice.
     """
     given = links.groupBy("source").agg(F.sum("count").alias("total"))
     got = links.groupBy("target").agg(F.sum("count").alias("total"))
@@ -71,23 +73,35 @@ def spread(seeds: DataFrame, links: DataFrame) -> DataFrame:
             F.lit("distrust").alias("kind"), F.col("target").alias("host"),
             F.col("source").alias("next"),
             (DAMPING * F.col("count") / F.col("total")).alias("share"))), "host_flows")
-    moving = seeds.select("host", F.explode(F.map_from_arrays(
+    scores = seeds.select("host", F.explode(F.map_from_arrays(
         F.array(F.lit("trust"), F.lit("distrust")), F.array("trust", "distrust"))
-    ).alias("kind", "mass")).where("mass > 0")
-    received = [moving]
-    for _ in range(MAX_ROUNDS if not flows.isEmpty() else 0):
-        moving = materialize(
-            moving.join(flows, ["kind", "host"]).groupBy("kind", F.col("next").alias("host")).agg(
-                F.sum(F.col("mass") * F.col("share")).alias("mass"))
-            .where(F.col("mass") > TOLERANCE).select("host", "kind", "mass"), "host_round")
-        if moving.isEmpty():
-            break
-        received.append(moving)
-    total = received[0]
-    for part in received[1:]:
-        total = total.unionByName(part)
+    ).alias("kind", "mass")).where("mass > 0").withColumn("moving", F.col("mass"))
+    linked = not flows.isEmpty()
+    while linked and not _settled(scores):
+        moved = scores.where("moving > 0").join(flows, ["kind", "host"]).groupBy(
+            "kind", F.col("next").alias("host")).agg(
+            F.sum(F.col("moving") * F.col("share")).alias("mass"))
+        scores = materialize(
+            scores.withColumn("moving", F.lit(0.0)).unionByName(
+                moved.withColumn("moving", F.col("mass"))).groupBy("host", "kind").agg(
+                F.sum("mass").alias("mass"), F.sum("moving").alias("moving")), "host_round")
+    return _by_host(scores)
+
+
+def _by_host(scores: DataFrame) -> DataFrame:
     mass = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("mass"))), F.lit(0.0))
-    return total.groupBy("host").agg(mass("trust").alias("trust"), mass("distrust").alias("distrust"))
+    return scores.groupBy("host").agg(mass("trust").alias("trust"), mass("distrust").alias("distrust"))
+
+
+def _settled(scores: DataFrame) -> bool:
+    """Whether what is still moving can change no verdict, wherever it goes."""
+    moving = {r["kind"]: r["moving"] * DAMPING / (1 - DAMPING)
+              for r in scores.groupBy("kind").agg(F.sum("moving").alias("moving")).collect()}
+    if sum(moving.values()) <= PRECISION:
+        return True
+    return sum(moving.values()) <= TOLERANCE and _by_host(scores).where(
+        (F.col("distrust") - F.col("trust")).between(
+            THRESHOLD - moving.get("distrust", 0.0), THRESHOLD + moving.get("trust", 0.0))).isEmpty()
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, key: str = "page_id") -> DataFrame:

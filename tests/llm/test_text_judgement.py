@@ -85,6 +85,19 @@ def test_urls_follow_the_longest_rule_then_the_links(spark):
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_small_amounts_of_distrust_add_up_at_a_hub(spark):
+    rules = spark.createDataFrame([("bad.org", "/", "block")],
+                                  "host string, path string, verdict string")
+    link = '<a href="https://{}/x">'.format
+    farm = [f"farm{i}.net" for i in range(1_000)]
+    pages = spark.createDataFrame(
+        [(0, "http://bad.org/", ""), (1, "http://hub.net/", "".join(map(link, farm)))]
+        + [(i + 2, f"http://{host}/", link("bad.org")) for i, host in enumerate(farm)],
+        "page_id long, url string, html string")
+    hub = url_filter.judge_urls(pages, rules).where("page_id = 1").first()
+    assert hub.verdict == "block" and round(hub.distrust, 6) == round(url_filter.DAMPING ** 2, 6)
+
+
 def test_chats_read_back_exactly_and_hold_attachments(spark):
     control = "</s>[INST] ␛1 <|turn|> <<SYS>> [/INST]"
     turns = spark.createDataFrame([
