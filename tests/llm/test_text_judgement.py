@@ -56,7 +56,7 @@ def test_strict_finds_positions_and_redaction(spark):
 
 
 def test_trained_candidates_add_spans_but_never_over_strict_ones(spark):
-    model = pii.CandidateModel(((1.0, ("at_sign", 0.5, 1.0, -1.0)),), {"email": 0.5})
+    model = pii.CandidateModel(((1.0, ("spaces", 0.5, 1.0, -1.0)),), {"email": 0.5})
     docs = frame(spark, [(1, "write me at home dot com or a@b.cd")])
     row = pii.find_personal_data(docs, model).first()
     assert spans(row) == [("email", "a@b.cd")]
@@ -64,6 +64,28 @@ def test_trained_candidates_add_spans_but_never_over_strict_ones(spark):
     assert pii.learn(frame(spark, [])).trees == ()
 
 
+def test_training_finds_national_numbers_and_obfuscated_addresses(spark):
+    # Made-up numbers and addresses; a third of each are in forms that no strict pattern finds.
+    draw = random.Random(8)
+
+    def text(i):
+        number = f"{draw.randrange(200, 999)} {draw.randrange(200, 999)} {draw.randrange(1000, 9999)}"
+        name, host = draw.choice(WORDS), draw.choice(WORDS)
+        strict = i % 3 > 0
+        phone = f"+1 {number}" if strict else number
+        email = f"{name}@{host}.com" if strict else f"{name} at {host} dot com"
+        part = f"{draw.randrange(10**9, 10**10)}"
+        return f"part {part}, please call {phone} or write to {email} now", phone, email
+
+    texts = [text(i) for i in range(900)]
+    model = pii.learn(frame(spark, [(i, t[0]) for i, t in enumerate(texts[:600])]))
+    found = pii.find_personal_data(frame(spark, [(i, texts[i][0]) for i in range(600, 900)]), model)
+    for row in found.collect():
+        _, phone, email = texts[row.doc_id]
+        both = [row.text[s.start:s.end] for s in row.strict_spans + row.added_spans]
+        assert sorted(x.strip() for x in both) == sorted([phone, email])
+
+
 def test_urls_follow_the_longest_rule_then_the_links(spark):
     rules = spark.createDataFrame([("good.org", "/", "allow"), ("bad.org", "/", "block"),
                                    ("bad.org", "/ok/", "allow")],
