@@ -74,7 +74,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, key: str = "doc_id",
 
     `pieces` has `key`, start and length, and any other columns, which are kept. They are stored
     once in the shared folder, so that groups keep their pieces when an executor is lost. Pieces
-    that repeat are packed each on its own.
+    that repeat are packed each on its own, and dealt by their stored row, so a common key fills no
+    group.
     """
     pieces = materialize(pieces, "pieces")
     groups = max(1, -(-pieces.count() // group_size))
@@ -87,5 +88,5 @@ def pack_pieces(pieces: DataFrame, capacity: int, key: str = "doc_id",
         return table.append_column("sequence_id", pa.array(sequence + (group[0].as_py() << 32))
                                    ).append_column("offset", pa.array(offset))
 
-    dealt = F.pmod(F.xxhash64(F.lit("packing"), F.col(key), F.col("start")), F.lit(groups))
+    dealt = F.pmod(F.xxhash64(F.lit("packing"), F.monotonically_increasing_id()), F.lit(groups))
     return pieces.withColumn("_group", dealt).groupBy("_group").applyInArrow(pack, schema)

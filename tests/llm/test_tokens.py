@@ -99,3 +99,10 @@ def test_every_token_is_packed_once(spark):
         cut = [(i, zlib.crc32(ids[i:i + 64].tobytes())) for i in range(0, len(ids), 64)]
         assert set(cut) <= set(documents[key])
     assert packing.pack_pieces(pieces.limit(0), 64).count() == 0
+
+
+def test_pieces_of_a_common_key_go_to_many_groups(spark):
+    pieces = spark.createDataFrame([(None, 0, 5)] * 400, "doc_id long, start long, length long")
+    rows = packing.pack_pieces(pieces, 64, group_size=20).collect()
+    groups = [r.sequence_id >> 32 for r in rows]
+    assert len(rows) == 400 and max(map(groups.count, groups)) < 60
