@@ -165,7 +165,8 @@ def encode_texts(df: DataFrame, tokenizer_path: str, text: str = "text",
         encode_one = codec(tokenizer_path).encode
         return pa.array([encode_one(t or "") for t in texts.to_pylist()], pa.binary())
 
-    return df.withColumn(ids, encode(F.col(text)))
+    # As a non-deterministic function it runs once, however many later columns use the ids.
+    return df.withColumn(ids, encode.asNondeterministic()(F.col(text)))
 
 
 def decode_ids(df: DataFrame, tokenizer_path: str, ids: str = "token_ids",

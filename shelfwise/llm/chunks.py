@@ -16,7 +16,7 @@ SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LOOSE_SPACE = re.compile(f" (?:[{SPACES}]|\\Z)")
 _CUT = re.compile(f" (?=[^{SPACES}])")
 
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 200_000
 LONGEST_CACHED = 64
 
 
@@ -26,18 +26,28 @@ def split_before_words(text: str) -> list[str]:
 
 
 class ChunkCache(dict):
-    """A dictionary that computes missing values and holds at most `CACHE_ENTRIES` of them."""
+    """A dictionary that computes missing values and remembers those in use.
 
-    def __init__(self, compute):
+    It holds at most `entries` values of its own and as many of the generation before. When it is
+    full, its values become that generation, from which only those asked for again return.
+    """
+
+    def __init__(self, compute, entries: int = CACHE_ENTRIES):
         super().__init__()
+        self._entries = entries
         self._compute = compute
+        self._older: dict = {}
 
     def __missing__(self, chunk: str):
-        value = self._compute(chunk)
-        if len(chunk) <= LONGEST_CACHED:
-            if len(self) >= CACHE_ENTRIES:
-                self.clear()
-            self[chunk] = value
+        value = self._older.get(chunk)
+        if value is None:
+            value = self._compute(chunk)
+            if len(chunk) > LONGEST_CACHED:
+                return value
+        if len(self) >= self._entries:
+            self._older = dict(self)
+            self.clear()
+        self[chunk] = value
         return value
 
 

@@ -13,6 +13,7 @@ from shelfwise.llm import (
     near_dedup,
     packing,
     pii,
+    sentence_pieces,
     token_counts,
     topk_search,
     toxicity,
@@ -49,6 +50,18 @@ def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("decoded_text", 256).alias("decoded_sha256"))
 
 
+def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Piece count and digests of the ids, as decimal text, and of the decoded text of every document."""
+    path = tokenizer("piece_bpe_32k.model")
+    encoded = sentence_pieces.encode_texts(
+        table(spark, root, "documents").select("doc_id", "text"), path)
+    decoded = sentence_pieces.decode_ids(encoded.select("doc_id", "piece_ids"), path)
+    return decoded.select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"))
+
+
 def document_token_counts(spark: SparkSession, root: str, cache_path: str | None = None,
                           limit: int = 512) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds `limit` tokens.
