@@ -12,6 +12,7 @@ from shelfwise.llm import (
     exact_dedup,
     near_dedup,
     packing,
+    periodic_runs,
     pii,
     sentence_pieces,
     token_counts,
@@ -62,6 +63,22 @@ def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("decoded_text", 256).alias("decoded_sha256"))
 
 
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Per document, its number of periodic runs, the longest one, and digests of all runs (one line of
+    start, length and period each) and of the text without repetition."""
+    found = periodic_runs.add_runs(docs, "text", "found").select("doc_id", "found.*")
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("shorter"), r["start"].alias("start"), r["period"].alias("period"))))
+    line = F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start",
+        (-F.col("longest.shorter")).alias("length"), "longest.period",
+        F.expr("-1000 * longest.shorter div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
 def document_token_counts(spark: SparkSession, root: str, cache_path: str | None = None,
                           limit: int = 512) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds `limit` tokens.
