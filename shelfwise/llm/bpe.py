@@ -156,17 +156,23 @@ def codec(path: str) -> BytePairCodec:
     return kept(BytePairCodec, path)
 
 
-def encode_texts(df: DataFrame, tokenizer_path: str, text: str = "text",
-                 ids: str = "token_ids") -> DataFrame:
-    """Add the token ids of every whole text."""
+def encode_texts(df: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "token_ids",
+                 decoded: str | None = None) -> DataFrame:
+    """Add the token ids of every whole text and, with `decoded`, the text that they decode to, as
+    `decode_ids` gives it."""
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("struct<ids: binary, decoded: string>")
     def encode(texts: pa.Array) -> pa.Array:
-        encode_one = codec(tokenizer_path).encode
-        return pa.array([encode_one(t or "") for t in texts.to_pylist()], pa.binary())
-
-    # As a non-deterministic function it runs once, however many later columns use the ids.
-    return df.withColumn(ids, encode.asNondeterministic()(F.col(text)))
+        both = codec(tokenizer_path)
+        found = [both.encode(each.as_py() or "") for each in texts]
+        shown = [both.decode(each) if decoded else None for each in found]
+        return pa.StructArray.from_arrays(
+            [pa.array(found, pa.binary()), pa.array(shown, pa.string())], ["ids", "decoded"])
+
+    # As a non-deterministic function it runs once, however many later columns use its result.
+    found = df.withColumn(ids, encode.asNondeterministic()(F.col(text)))
+    shown = {decoded: F.col(ids)["decoded"]} if decoded else {}
+    return found.withColumns({ids: F.col(ids)["ids"]} | shown)
 
 
 def decode_ids(df: DataFrame, tokenizer_path: str, ids: str = "token_ids",

@@ -43,8 +43,8 @@ def tokenizer(name: str) -> str:
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     path = tokenizer("byte_bpe_50k.json")
-    encoded = bpe.encode_texts(table(spark, root, "documents").select("doc_id", "text"), path)
-    decoded = bpe.decode_ids(encoded.select("doc_id", "token_ids"), path)
+    decoded = bpe.encode_texts(table(spark, root, "documents").select("doc_id", "text"), path,
+                               decoded="decoded_text")
     return decoded.select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -54,9 +54,8 @@ def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Piece count and digests of the ids, as decimal text, and of the decoded text of every document."""
     path = tokenizer("piece_bpe_32k.model")
-    encoded = sentence_pieces.encode_texts(
-        table(spark, root, "documents").select("doc_id", "text"), path)
-    decoded = sentence_pieces.decode_ids(encoded.select("doc_id", "piece_ids"), path)
+    decoded = sentence_pieces.encode_texts(
+        table(spark, root, "documents").select("doc_id", "text"), path, decoded="decoded_text")
     return decoded.select(
         "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -123,8 +123,8 @@ class SentencePieceCodec:
         self._count = len(ids)
         self._line_feed = array("i", [self._byte_ids[0x0A]]).tobytes()
         self._new: dict[str, bytes] = {}
-        self._parts = ChunkCache(self._encode_part, 300_000)
-        self._words = ChunkCache(self._encode_word)
+        self._parts = ChunkCache(self._encode_part, 250_000)
+        self._words = ChunkCache(self._encode_word, 100_000)
 
     def encode(self, text: str) -> bytes:
         """Ids of the whole text, as 32-bit integers in the machine's byte order."""
@@ -191,24 +191,30 @@ def codec(path: str) -> SentencePieceCodec:
     return kept(SentencePieceCodec, path)
 
 
-def encode_texts(df: DataFrame, model_path: str, text: str = "text",
-                 ids: str = "piece_ids") -> DataFrame:
-    """Add the ids of every whole text, without begin or end ids."""
+def encode_texts(df: DataFrame, model_path: str, text: str = "text", ids: str = "piece_ids",
+                 decoded: str | None = None) -> DataFrame:
+    """Add the ids of every whole text, without begin or end ids, and, with `decoded`, the text that
+    they decode to, as `decode_ids` gives it."""
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def encode(texts: pa.Array) -> pa.Array:
         encoder = codec(model_path)
-        encoded = [encoder.encode(t.as_py() or "") for t in texts]
+        encoded, ends, shown = bytearray(), array("i", [0]), []
+        for each in texts:
+            found = encoder.encode(each.as_py() or "")
+            encoded += found
+            ends.append(len(encoded) // 4)
+            shown.append(encoder.decode(array("i", found).tolist()) if decoded else None)
         encoder.check_new_parts()
-        ends = array("i", [0])
-        for value in encoded:
-            ends.append(ends[-1] + len(value) // 4)
-        values = pa.Array.from_buffers(pa.int32(), ends[-1],
-                                       [None, pa.py_buffer(b"".join(encoded))])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
-
-    # As a non-deterministic function it runs once, however many later columns use the ids.
-    return df.withColumn(ids, encode.asNondeterministic()(F.col(text)))
+        values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(encoded)])
+        return pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values),
+             pa.array(shown, pa.string())], ["ids", "decoded"])
+
+    # As a non-deterministic function it runs once, however many later columns use its result.
+    found = df.withColumn(ids, encode.asNondeterministic()(F.col(text)))
+    shown = {decoded: F.col(ids)["decoded"]} if decoded else {}
+    return found.withColumns({ids: F.col(ids)["ids"]} | shown)
 
 
 def decode_ids(df: DataFrame, model_path: str, ids: str = "piece_ids",
