@@ -11,8 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +30,7 @@ from shelfwise.schema import (
     TEXT_LIMITS,
     UNIQUE_KEYS,
 )
+from shelfwise.session import materialize
 
 VIOLATION_SCHEMA = "table_name string, rule string, row_id bigint"
 
@@ -83,6 +82,23 @@ def _domain_rules() -> dict[str, list[tuple[str, Column]]]:
     return rules
 
 
+def local_rules(table: str) -> list[tuple[str, Column]]:
+    """The (rule, broken condition) pairs of the constraints that one row alone can break: required
+    columns, then value ranges, then text lengths."""
+    return [rule for family in (_not_null_rules, _range_rules, _length_rules)
+            for rule in family().get(table, [])]
+
+
+def missing_references(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """The distinct values (`id`) of `column` that name no row of `parent`.
+
+    Only distinct values meet the parents, so a reference that very many rows share costs no more than
+    any other, and there are rarely any left to look for in the rows.
+    """
+    return child.select(F.col(column).alias("id")).dropna().distinct().join(
+        parent.select("id"), "id", "left_anti")
+
+
 def _row_local(tables: Mapping[str, DataFrame], *families, distinct: bool = True) -> DataFrame:
     """Row-local rule families in one pass per table: each row is read once and tagged with
     every rule it breaks."""
@@ -141,28 +157,23 @@ def check_unique(tables: Mapping[str, DataFrame], distinct: bool = True) -> Data
 def check_foreign_keys(tables: Mapping[str, DataFrame], distinct: bool = True) -> DataFrame:
     """References to no existing parent row on the nineteen foreign keys; null passes.
 
-    Each table is first reduced to its distinct references, which a hot warehouse or product
-    repeats most. Those meet the parents, and only rows with a broken one are fetched again.
+    The values without a parent are found and stored first, for all keys in one table; rows are only
+    compared with these few.
     """
+    broken = materialize(_union([
+        missing_references(tables[child], column, tables[parent]).select(
+            F.lit(child).alias("table_name"), F.lit(f"fk:{column}").alias("rule"),
+            F.col("id").alias("row_id"))
+        for child, column, parent, _ in FOREIGN_KEYS], _spark(tables)), "missing-references")
+    found = {(r.table_name, r.rule) for r in broken.select("table_name", "rule").distinct().collect()}
     parts = []
-    for child in dict.fromkeys(name for name, *_ in FOREIGN_KEYS):
-        links = [(column, parent) for name, column, parent, _ in FOREIGN_KEYS if name == child]
-        columns = [column for column, _ in links]
-        references = tables[child].select(*columns).distinct()
-        for column, parent in links:
-            known = tables[parent].select(F.col("id").alias(column)).distinct().withColumn(
-                f"_found_{column}", F.lit(True))
-            references = references.join(known, column, "left")
-        broken = F.array_compact(F.array(*[
-            F.when(F.col(c).isNotNull() & F.col(f"_found_{c}").isNull(), F.lit(f"fk:{c}"))
-            for c in columns]))
-        broken_references = references.select(
-            *[F.col(c).alias(f"_{c}") for c in columns], broken.alias("_rules")
-        ).where(F.size("_rules") > 0)
-        same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns))
-        parts.append(tables[child].select("id", *columns).join(broken_references, same).select(
-            F.lit(child).alias("table_name"), F.explode("_rules").alias("rule"),
-            F.col("id").alias("row_id")))
+    for child, column, *_ in FOREIGN_KEYS:
+        if (child, f"fk:{column}") in found:
+            values = broken.where((F.col("table_name") == child) & (F.col("rule") == f"fk:{column}"))
+            parts.append(tables[child].select("id", column).join(
+                values.select(F.col("row_id").alias(column)), column, "left_semi").select(
+                F.lit(child).alias("table_name"), F.lit(f"fk:{column}").alias("rule"),
+                F.col("id").alias("row_id")))
     out = _union(parts, _spark(tables))
     return out.distinct() if distinct else out
 

@@ -231,7 +231,7 @@ def alert_envelope(page_rows: DataFrame, total: int, page: int, per_page: int) -
     )
 
 
-def _chosen_option_terms(all_alerts: DataFrame, product_suppliers: DataFrame) -> DataFrame:
+def chosen_option_terms(all_alerts: DataFrame, product_suppliers: DataFrame) -> DataFrame:
     """Per alert, the lowest non-null override lead time and supply price among the option rows
     of its chosen (product, supplier) pair; repeated option rows collapse here."""
     terms = product_suppliers.groupBy("product_id", "supplier_id").agg(
@@ -244,7 +244,7 @@ def _chosen_option_terms(all_alerts: DataFrame, product_suppliers: DataFrame) ->
 def stockout_before_replenishment(tables: Mapping[str, DataFrame], as_of,
                                   days: int = 30) -> DataFrame:
     """Alerts whose stock runs out before an order from the chosen supplier could arrive."""
-    alerts = _chosen_option_terms(low_stock_alerts_all(tables, as_of, days),
+    alerts = chosen_option_terms(low_stock_alerts_all(tables, as_of, days),
                                   tables["product_suppliers"])
     lead = F.coalesce("pair_lead_time", "supplier_lead_time").cast("int")
     return alerts.withColumn("lead_time_days", lead).where(
@@ -264,7 +264,7 @@ def stockout_before_replenishment(tables: Mapping[str, DataFrame], as_of,
 def reorder_cost_estimate(tables: Mapping[str, DataFrame], as_of, days: int = 30) -> DataFrame:
     """Cost of restoring each alert's stock to its threshold at the chosen supplier's price,
     falling back to the product's cost price."""
-    alerts = _chosen_option_terms(low_stock_alerts_all(tables, as_of, days),
+    alerts = chosen_option_terms(low_stock_alerts_all(tables, as_of, days),
                                   tables["product_suppliers"])
     cost = tables["products"].select(F.col("id").alias("product_id"), "cost_price")
     priced = alerts.join(cost, "product_id", "left")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import (
     bundles,
     catalog,
+    cleaning,
     deletion,
     forecast,
     integrity,
@@ -20,8 +21,9 @@ from shelfwise.operators import (
     onboarding,
     purchasing,
     suppliers,
+    transfers,
 )
-from shelfwise.plans import alerts
+from shelfwise.plans import alerts, reorders
 from shelfwise.plans import onboarding as onboarding_plan
 from shelfwise.plans.settings import report_company, report_time
 from shelfwise.session import fresh_dir
@@ -81,6 +83,32 @@ def alerts_with_inbound(spark: SparkSession, root: str, as_of=None, days: int =
     return alerts.alerts_with_inbound(t, report_time(spark, t, as_of), days)
 
 
+# Replenishment -----------------------------------------------------------------------------
+
+def transfer_suggestions(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
+    """Units to move between a tenant's warehouses so that low stock is covered from spare stock."""
+    t = _tables(spark, root)
+    return transfers.transfer_suggestions(t["warehouses"], t["products"], t["inventory"],
+                                          t["inventory_transactions"],
+                                          report_time(spark, t, as_of), days)
+
+
+def reorder_suggestions(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
+    """How much to order for every low-stock alert."""
+    t = _tables(spark, root)
+    return reorders.reorder_suggestions(t, report_time(spark, t, as_of), days)
+
+
+def draft_purchase_orders(spark: SparkSession, root: str, as_of=None, days: int = 30,
+                          out: str | None = None) -> DataFrame:
+    """Draft purchase orders from all low-stock alerts, written to a new folder (`out`, or one under
+    the shared folder) and returned as one row per line."""
+    t = _tables(spark, root)
+    drafts = reorders.draft_purchase_orders(t, report_time(spark, t, as_of),
+                                            out or fresh_dir(spark, "draft-orders"), days)
+    return drafts.select(*reorders.LINE_COLUMNS)
+
+
 # Ledger ------------------------------------------------------------------------------------
 
 def units_sold(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
@@ -347,6 +375,12 @@ def integrity_audit(spark: SparkSession, root: str, out: str | None = None) -> D
                                       target)
 
 
+def clean_inventory_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The rows that can't load under the model's constraints, with the reason. The cleaned tables and the
+    rejected rows are written to a new folder (`out`, or one under the shared folder)."""
+    return cleaning.clean_tables(_tables(spark, root), out or fresh_dir(spark, "clean-tables"))
+
+
 # Deletes ------------------------------------------------------------------------------------
 
 def _discontinued_products(t: Tables) -> DataFrame:
