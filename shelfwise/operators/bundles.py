@@ -7,7 +7,7 @@ lineage and lets a lost executor recompute one level rather than the whole walk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.session import shared_dir
@@ -27,20 +27,26 @@ def bundle_explosion(product_bundles: DataFrame, max_depth: int = 10) -> DataFra
     """Leaf components of every bundle, quantities multiplied along and summed over all paths.
 
     A path stops at a leaf (a product with no outgoing line). It is cut, contributing nothing,
-    when it would revisit a product already on it or exceed `max_depth` lines. The frontier is
-    kept per (bundle, current product, set of visited products): paths that agree on these
-    continue identically, so summing their multipliers there is exact and keeps the frontier
-    small even when many paths lead through the same products.
+    when it would revisit a product already on it or exceed `max_depth` lines. Only products on a
+    cycle can be met again, so only these are remembered. The frontier is kept per (bundle, current
+    product, set of remembered products): paths that agree on these continue identically, so summing
+    their multipliers there is exact. Outside cycles it holds each product once per bundle, however
+    many paths lead there.
     """
     spark = product_bundles.sparkSession
     shared_dir(spark)
-    edges = explosion_edges(product_bundles).persist()
+    edges = explosion_edges(product_bundles)
+    cyclic = _without_dead_ends(
+        edges.select(F.col("bundle_id").alias("src"), F.col("component_id").alias("dst")), max_depth)
+    cyclic = cyclic.select(F.col("src").alias("component_id"), F.lit(True).alias("again")).distinct()
+    edges = edges.join(cyclic, "component_id", "left").checkpoint(eager=True)
     parents = edges.select(F.col("bundle_id").alias("node")).distinct()
+    met = F.when(F.col("again"), F.array("component_id")).otherwise(F.array().cast("array<bigint>"))
     frontier = edges.select(
         F.col("bundle_id").alias("root"),
         F.col("component_id").alias("node"),
         F.col("qty").alias("mult"),
-        F.array_sort(F.array("bundle_id", "component_id")).alias("visited"),
+        met.alias("visited"),
     )
     leaves: list[DataFrame] = []
     for depth in range(1, max_depth + 1):
@@ -51,15 +57,15 @@ def bundle_explosion(product_bundles: DataFrame, max_depth: int = 10) -> DataFra
         if depth == max_depth:
             break
         step = edges.select(F.col("bundle_id").alias("node"), F.col("component_id").alias("next"),
-                            "qty")
+                            "qty", met.alias("met"))
         frontier = (
             frontier.join(step, "node")
-            .where(~F.array_contains("visited", F.col("next")))
+            .where((F.col("next") != F.col("root")) & ~F.array_contains("visited", F.col("next")))
             .select(
                 "root",
                 F.col("next").alias("node"),
                 (F.col("mult") * F.col("qty")).alias("mult"),
-                F.array_sort(F.concat("visited", F.array("next"))).alias("visited"),
+                F.array_sort(F.concat("visited", "met")).alias("visited"),
             )
             .groupBy("root", "node", "visited")
             .agg(F.sum("mult").alias("mult"))
@@ -137,6 +143,56 @@ def bundle_cycles(product_bundles: DataFrame, max_depth: int = 10) -> DataFrame:
     return out.groupBy("bundle_id").agg(F.min("cycle_length").cast("int").alias("cycle_length"))
 
 
+def buildable_bundles(explosion: DataFrame, inventory: DataFrame) -> DataFrame:
+    """How many of each bundle every warehouse can put together, and the component that limits it.
+
+    A component without stock counts as none available. To name the first such component without
+    listing the missing ones, the components of a bundle are numbered: among those a warehouse has, the
+    first whose number differs from its position follows a missing one.
+    """
+    by_component = Window.partitionBy("bundle_id").orderBy("component_id")
+    needed = explosion.withColumn("number", F.row_number().over(by_component))
+    sizes = needed.groupBy("bundle_id").agg(F.max("number").alias("components"))
+    available = inventory.groupBy(F.col("product_id").alias("component_id"), "warehouse_id").agg(
+        F.greatest(F.sum(F.col("quantity") - F.col("reserved_qty")), F.lit(0)).alias("available"))
+    here = Window.partitionBy("bundle_id", "warehouse_id").orderBy("number")
+    held = needed.join(available, "component_id").withColumn("position", F.row_number().over(here))
+    fewest = held.groupBy("bundle_id", "warehouse_id").agg(
+        F.min(F.struct(F.expr("available div quantity").alias("bundles"), "component_id"))
+        .alias("least"),
+        F.min(F.when(F.col("number") != F.col("position"), F.col("position"))).alias("gap"),
+        F.count(F.lit(1)).alias("held"))
+    missing = F.coalesce("gap", F.when(F.col("held") < F.col("components"), F.col("held") + 1))
+    judged = fewest.join(sizes, "bundle_id").withColumn("number", missing).join(
+        needed.select("bundle_id", "number", F.col("component_id").alias("missing_id")),
+        ["bundle_id", "number"], "left")
+    none_left = F.when(F.col("least.bundles") == 0, F.col("least.component_id"))
+    return judged.select(
+        "bundle_id", "warehouse_id",
+        F.when(F.col("missing_id").isNull(), F.col("least.bundles")).otherwise(0).cast("long")
+        .alias("buildable"),
+        F.when(F.col("missing_id").isNull(), F.col("least.component_id"))
+        .otherwise(F.least("missing_id", none_left)).alias("limiting_component_id"))
+
+
+def containing_bundles(product_bundles: DataFrame, components: DataFrame) -> DataFrame:
+    """All bundles that hold each component (`component_id`) at any depth, and the fewest lines
+    (`levels`) that lead to it. A component in a cycle is not reported as its own bundle."""
+    shared_dir(product_bundles.sparkSession)
+    lines = explosion_edges(product_bundles).select(
+        F.col("component_id").alias("part"), "bundle_id").checkpoint(eager=True)
+    found = components.select("component_id", F.col("component_id").alias("bundle_id"),
+                              F.lit(0).alias("levels")).distinct().checkpoint(eager=True)
+    newest = found
+    while not newest.isEmpty():
+        above = newest.select("component_id", F.col("bundle_id").alias("part"), "levels").join(
+            lines, "part").select("component_id", "bundle_id", (F.col("levels") + 1).alias("levels"))
+        newest = above.distinct().join(found, ["component_id", "bundle_id"], "left_anti").checkpoint(
+            eager=True)
+        found = found.unionByName(newest)
+    return found.where("levels > 0")
+
+
 def bundle_component_demand(bundle_sales: DataFrame, explosion: DataFrame) -> DataFrame:
     """Leaf units consumed by bundle sales per warehouse.
 

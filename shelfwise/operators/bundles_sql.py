@@ -43,3 +43,37 @@ sold AS (
 SELECT x.component_id, s.warehouse_id, CAST(sum(s.total_sold * x.quantity) AS BIGINT) AS units
 FROM sold s JOIN explosion x ON x.bundle_id = s.product_id GROUP BY ALL
 """
+
+BUILDABLE_BUNDLES_SQL = f"""
+WITH RECURSIVE {_EXPLOSION},
+a AS (SELECT product_id, warehouse_id, greatest(sum(quantity - reserved_qty), 0) AS n
+      FROM inventory GROUP BY ALL),
+place AS (SELECT DISTINCT e.bundle_id, a.warehouse_id FROM explosion e
+          JOIN a ON a.product_id = e.component_id),
+can AS (
+  SELECT p.bundle_id, p.warehouse_id, e.component_id,
+         CAST(coalesce(a.n, 0) // e.quantity AS BIGINT) AS n
+  FROM place p JOIN explosion e USING (bundle_id)
+  LEFT JOIN a ON a.product_id = e.component_id AND a.warehouse_id = p.warehouse_id)
+SELECT bundle_id, warehouse_id, n AS buildable, component_id AS limiting_component_id FROM can
+QUALIFY row_number() OVER (PARTITION BY bundle_id, warehouse_id ORDER BY n, component_id) = 1
+"""
+
+BUNDLE_ALERTS_SQL = f"""
+WITH RECURSIVE short AS (
+  SELECT DISTINCT w.company_id, i.warehouse_id, i.product_id AS component_id
+  FROM inventory i JOIN products p ON p.id = i.product_id JOIN warehouses w ON w.id = i.warehouse_id
+  WHERE p.is_active AND i.quantity < p.low_stock_threshold AND (i.product_id, i.warehouse_id) IN (
+    SELECT (product_id, warehouse_id) FROM inventory_transactions
+    WHERE transaction_type = 'sale' AND created_at >= {CUTOFF})),
+e AS (SELECT DISTINCT bundle_id, component_id FROM product_bundles
+      WHERE quantity > 0 AND bundle_id <> component_id),
+up(component_id, bundle_id, levels) AS (
+  SELECT e.component_id, e.bundle_id, 1 FROM e WHERE e.component_id IN (SELECT component_id FROM short)
+  UNION
+  SELECT up.component_id, e.bundle_id, up.levels + 1 FROM up JOIN e ON e.component_id = up.bundle_id
+  WHERE up.levels < 30)
+SELECT s.company_id, s.warehouse_id, up.bundle_id, s.component_id, min(up.levels) AS levels
+FROM short s JOIN up USING (component_id) JOIN products p ON p.id = up.bundle_id
+WHERE p.is_active AND up.bundle_id <> s.component_id GROUP BY ALL
+"""

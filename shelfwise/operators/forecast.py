@@ -106,3 +106,27 @@ def stockout_days(alerts: DataFrame, demand: DataFrame) -> DataFrame:
         "company_id", "urgency_rank", "product_id", "warehouse_id", "current_stock",
         F.col("days_until_stockout").alias("flat_days"), "daily_rate", ahead.alias("forecast_days"),
         (ahead - F.col("days_until_stockout")).alias("difference"))
+
+
+def accuracy(ledger: DataFrame, forecast: DataFrame, as_of, days: int = 30,
+             horizon: int = 30) -> DataFrame:
+    """How far `forecast`, made `horizon` days before `as_of`, and the flat sales rate of the `days`
+    before that time each missed the units then sold, per product and warehouse."""
+    end = to_datetime(as_of)
+    cut = end - timedelta(days=horizon)
+    sales = dedupe_ledger(ledger.where(
+        (F.col("transaction_type") == SALE) & (F.col("created_at") < ntz(end))
+        & (F.col("created_at") >= ntz(cut - timedelta(days=days)))
+    ).select("id", "product_id", "warehouse_id", "quantity_change", "created_at"))
+    since = F.col("created_at") >= ntz(cut)
+    pair = ["product_id", "warehouse_id"]
+    sold = sales.groupBy(*pair).agg(
+        F.sum(F.when(since, -F.col("quantity_change")).otherwise(0)).cast("long").alias("actual_units"),
+        F.abs(F.sum(F.when(~since, F.col("quantity_change")).otherwise(0))).alias("before"))
+    expected = forecast.groupBy(*pair).agg(F.sum("forecast_units").alias("expected"))
+    units = sold.join(expected, pair, "left").select(
+        *pair, "actual_units", (F.col("before") * F.lit(float(horizon)) / F.lit(float(days)))
+        .alias("flat_units"), F.coalesce("expected", F.lit(0.0)).alias("forecast_units"))
+    return units.withColumns({
+        "flat_error": F.abs(F.col("flat_units") - F.col("actual_units")),
+        "forecast_error": F.abs(F.col("forecast_units") - F.col("actual_units"))})

@@ -247,6 +247,27 @@ def smoothed_velocity(ledger: DataFrame, as_of, days: int = 30, alpha: float = 0
     )
 
 
+def daily_sales_spread(ledger: DataFrame, as_of, days: int = 30) -> DataFrame:
+    """Mean and standard deviation of daily units sold, days without sales counted as zero.
+
+    Both come from sums of whole numbers, so equal days have a deviation of exactly zero.
+    """
+    days, end = lookback_days(days), ntz(as_of)
+    sales = dedupe_ledger(
+        ledger.where((F.col("transaction_type") == SALE) & (F.col("created_at") < end)
+                     & (F.col("created_at") >= ntz(lookback_cutoff(as_of, days))))
+        .select("id", "product_id", "warehouse_id", "quantity_change", "created_at"))
+    per_day = sales.groupBy("product_id", "warehouse_id", day_before(F.col("created_at"), end)).agg(
+        (-F.sum("quantity_change")).cast("decimal(18,0)").alias("sold"))
+    sums = per_day.groupBy("product_id", "warehouse_id").agg(
+        F.sum("sold").alias("total"), F.sum(F.col("sold") * F.col("sold")).alias("squares"))
+    total, squares = (F.col(c).cast("decimal(18,0)") for c in ("total", "squares"))
+    spread = (squares * days - total * total).cast("double")
+    return sums.select("product_id", "warehouse_id",
+                       (total.cast("double") / days).alias("daily_mean"),
+                       (F.sqrt(spread) / days).alias("daily_deviation"))
+
+
 def dead_stock(inventory: DataFrame, ledger: DataFrame, as_of, days: int = 30) -> DataFrame:
     """Stock on hand whose product and warehouse have no sale since the cutoff.
 

@@ -27,6 +27,7 @@ from shelfwise.functions.columns import (
     stock_ratio,
     supplier_struct,
 )
+from shelfwise.operators.bundles import containing_bundles
 from shelfwise.operators.ledger import dedupe_ledger, sales_since
 from shelfwise.operators.ranking import rank_within_groups
 from shelfwise.operators.suppliers import preferred_supplier
@@ -277,6 +278,17 @@ def reorder_cost_estimate(tables: Mapping[str, DataFrame], as_of, days: int = 30
     )
 
 
+def bundle_alerts(tables: Mapping[str, DataFrame], as_of, days: int = 30) -> DataFrame:
+    """Active bundles at risk at a warehouse because a component, however deep, has an alert there."""
+    short = materialize(alert_candidates(tables, as_of, days).select(
+        "company_id", "warehouse_id", F.col("product_id").alias("component_id")).distinct(),
+        "short-components")
+    bundles = containing_bundles(tables["product_bundles"], short.select("component_id"))
+    active = tables["products"].where("is_active").select(F.col("id").alias("bundle_id"))
+    return short.join(bundles.join(active, "bundle_id", "left_semi"), "component_id").select(
+        "company_id", "warehouse_id", "bundle_id", "component_id", "levels")
+
+
 def alerts_with_inbound(tables: Mapping[str, DataFrame], as_of, days: int = 30) -> DataFrame:
     """Alerts with the units already on submitted purchase orders and whether they cover the
     shortfall to the threshold."""

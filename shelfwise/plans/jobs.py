@@ -7,6 +7,8 @@ default as described in `shelfwise.plans.settings`.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,10 @@ from shelfwise.operators import (
     forecast,
     integrity,
     ledger,
+    merging,
     onboarding,
     purchasing,
+    stock_history,
     suppliers,
     transfers,
 )
@@ -109,6 +113,13 @@ def draft_purchase_orders(spark: SparkSession, root: str, as_of=None, days: int
     return drafts.select(*reorders.LINE_COLUMNS)
 
 
+def safety_stock(spark: SparkSession, root: str, as_of=None, days: int = 30,
+                 service_rate: float = 0.95) -> DataFrame:
+    """The stock each product should always keep at each warehouse."""
+    t = _tables(spark, root)
+    return reorders.safety_stock(t, report_time(spark, t, as_of), days, service_rate)
+
+
 # Ledger ------------------------------------------------------------------------------------
 
 def units_sold(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
@@ -164,6 +175,20 @@ def dead_stock(spark: SparkSession, root: str, as_of=None, days: int = 30) -> Da
                              report_time(spark, t, as_of), days)
 
 
+def low_stock_history(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """When and for how long each stock row was below its threshold."""
+    t = _tables(spark, root)
+    return stock_history.low_stock_history(t["inventory"], t["inventory_transactions"], t["products"],
+                                           report_time(spark, t, as_of))
+
+
+def stock_age_layers(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Units left of every receipt, and their age, when the oldest units leave first."""
+    t = _tables(spark, root)
+    return stock_history.stock_age_layers(t["inventory"], t["inventory_transactions"],
+                                          report_time(spark, t, as_of))
+
+
 def future_dated_movements(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Movements dated after the reporting time."""
     t = _tables(spark, root)
@@ -321,6 +346,19 @@ def bundle_cycles(spark: SparkSession, root: str, max_depth: int = 10) -> DataFr
     return bundles.bundle_cycles(_tables(spark, root)["product_bundles"], max_depth)
 
 
+def buildable_bundles(spark: SparkSession, root: str, max_depth: int = 10) -> DataFrame:
+    """How many of each bundle every warehouse can put together."""
+    t = _tables(spark, root)
+    return bundles.buildable_bundles(bundles.bundle_explosion(t["product_bundles"], max_depth),
+                                     t["inventory"])
+
+
+def bundle_alerts(spark: SparkSession, root: str, as_of=None, days: int = 30) -> DataFrame:
+    """Bundles at risk because a component has a low-stock alert."""
+    t = _tables(spark, root)
+    return alerts.bundle_alerts(t, report_time(spark, t, as_of), days)
+
+
 def bundle_component_demand(spark: SparkSession, root: str, as_of=None, days: int = 30,
                             max_depth: int = 10) -> DataFrame:
     """Leaf units consumed by recent bundle sales per warehouse."""
@@ -381,6 +419,13 @@ def clean_inventory_tables(spark: SparkSession, root: str, out: str | None = Non
     return cleaning.clean_tables(_tables(spark, root), out or fresh_dir(spark, "clean-tables"))
 
 
+def merge_duplicate_products(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Products merged into an older one with the same SKU, and the rows that moved with them. The six
+    tables after the merge are written to a new folder (`out`, or one under the shared folder)."""
+    return merging.merge_duplicate_products(_tables(spark, root),
+                                            out or fresh_dir(spark, "merged-products"))
+
+
 # Deletes ------------------------------------------------------------------------------------
 
 def _discontinued_products(t: Tables) -> DataFrame:
@@ -521,6 +566,15 @@ def demand_forecast(spark: SparkSession, root: str, as_of=None, history_days: in
     return forecast.demand_forecast(sales, report_time(spark, t, as_of), history_days, horizon)
 
 
+def forecast_accuracy(spark: SparkSession, root: str, as_of=None, days: int = 30,
+                      horizon: int = 30) -> DataFrame:
+    """How far the forecast and the flat sales rate missed what was sold in the last `horizon` days."""
+    t = _tables(spark, root)
+    as_of = report_time(spark, t, as_of)
+    made = demand_forecast(spark, root, as_of - timedelta(days=horizon), horizon=horizon)
+    return forecast.accuracy(t["inventory_transactions"], made, as_of, days, horizon)
+
+
 def forecast_stockout_days(spark: SparkSession, root: str, as_of=None,
                            days: int = 30) -> DataFrame:
     """Days until stockout of every alert at the forecast demand, beside the flat estimate."""
