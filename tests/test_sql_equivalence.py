@@ -11,11 +11,13 @@ from shelfwise.operators import (
     deletion_sql,
     integrity_sql,
     ledger_sql,
+    merging_sql,
     onboarding_sql,
     purchasing_sql,
     suppliers_sql,
+    transfers_sql,
 )
-from shelfwise.plans import jobs
+from shelfwise.plans import jobs, reorders_sql
 from shelfwise.streaming import streams_sql
 
 CASES = {
@@ -65,6 +67,12 @@ CASES = {
     "bundle_cycles": (jobs.bundle_cycles, bundles_sql.BUNDLE_CYCLES_SQL),
     "bundle_component_demand": (jobs.bundle_component_demand,
                                 bundles_sql.BUNDLE_COMPONENT_DEMAND_SQL),
+    "buildable_bundles": (jobs.buildable_bundles, bundles_sql.BUILDABLE_BUNDLES_SQL),
+    "bundle_alerts": (jobs.bundle_alerts, bundles_sql.BUNDLE_ALERTS_SQL),
+    "merge_duplicate_products": (jobs.merge_duplicate_products,
+                                 merging_sql.MERGE_DUPLICATE_PRODUCTS_SQL),
+    "safety_stock": (jobs.safety_stock, reorders_sql.SAFETY_STOCK_SQL),
+    "transfer_suggestions": (jobs.transfer_suggestions, transfers_sql.TRANSFER_SUGGESTIONS_SQL),
     "delete_cascade": (jobs.delete_cascade, deletion_sql.DELETE_CASCADE_SQL),
     "delete_blockers": (jobs.delete_blockers, deletion_sql.DELETE_BLOCKERS_SQL),
     "delete_set_null": (jobs.delete_set_null, deletion_sql.DELETE_SET_NULL_SQL),
