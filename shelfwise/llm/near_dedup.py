@@ -37,6 +37,7 @@ SLOTS_PER_BAND = 4
 LEADERS = 4
 LEAST_YIELD = 0.1
 SIZE_STEP = 1.03
+OPENING = 16
 WORDS_PER_STEP = 250_000
 
 _HASH_BITS = 44
@@ -164,29 +165,34 @@ def _possible(texts: DataFrame, similarity: float) -> DataFrame:
     Shingles have one order: first those of a single class, then the others from rare to frequent.
     Two texts share no more than what follows their first common shingle in either. What follows a
     shingle thus bounds the size of the other text, and texts are joined by shingle and both sizes.
-    A template that fills too little of its texts comes too late in their order to join them.
+    A template that fills too little of its texts comes too late in their order to join them. Two texts
+    meet only at the first shingle that both have among their first `OPENING`, if there is any.
     """
     each = texts.select("node", "root", F.array_distinct("shingles").alias("shingles")).select(
         "node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     common = each.groupBy("shingle").agg(
         F.count(F.lit(1)).alias("texts"), F.min("root").alias("low"), F.max("root").alias("high")
     ).where("low != high").select("shingle", "texts")
-    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("texts"), F.desc("shingle")))
+    own = Window.partitionBy("node")
+    left = F.row_number().over(own.orderBy(F.desc("texts"), F.desc("shingle")))
+    early = F.when(F.col("left") > F.count(F.lit(1)).over(own) - OPENING, F.struct("texts", "shingle"))
+    opening = F.array_sort(F.collect_list("early").over(own))["shingle"]
     level = lambda size: F.floor(F.log(size) / math.log(SIZE_STEP)).cast("int")
     least = F.col("size") * similarity - 1e-6
     most = F.least(F.col("size") / similarity,
                    F.col("left") * (1 + 1 / similarity) - F.col("size")) + 1e-6
-    groups = each.join(common, "shingle").withColumn("left", left).where(most >= least).select(
-        "node", "root", "shingle", level(F.col("size")).alias("level"),
-        F.explode(F.sequence(level(least), level(most))).alias("other_level")
-    ).groupBy("shingle", "level", "other_level", "root").agg(F.collect_list("node").alias("nodes"))
-    groups = materialize(groups, "rare_shingles")
-    others = groups.select("shingle", F.col("level").alias("other_level"),
-                           F.col("other_level").alias("level"), F.col("root").alias("other_root"),
-                           F.col("nodes").alias("others"))
-    return groups.join(others, ["shingle", "level", "other_level"]).where(
-        "root > other_root").select(F.explode("nodes").alias("node"), "others").select(
-        "node", F.explode("others").alias("other")).distinct()
+    placed = each.join(common, "shingle").withColumn("left", left).withColumn("early", early)
+    placed = materialize(placed.withColumn("opening", opening).where(most >= least).select(
+        "node", "root", "shingle", "opening", level(F.col("size")).alias("level"),
+        F.explode(F.sequence(level(least), level(most))).alias("other_level")), "rare_shingles")
+    one, two = placed.alias("one"), placed.alias("two")
+    both = F.array_intersect("one.opening", "two.opening")
+    return one.join(two, (F.col("one.shingle") == F.col("two.shingle"))
+                    & (F.col("one.level") == F.col("two.other_level"))
+                    & (F.col("one.other_level") == F.col("two.level"))
+                    & (F.col("one.root") > F.col("two.root"))
+                    & (F.coalesce(F.get(both, F.lit(0)), "one.shingle") == F.col("one.shingle"))
+                    ).select("one.node", F.col("two.node").alias("other")).distinct()
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -272,7 +278,8 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     """
     classes = near_duplicates(docs, key, text)
     dropped = materialize(classes.where(~F.col(key).eqNullSafe(F.col("class_id"))).select(
-        F.col(key).alias("_key"), "text_md5").distinct(), "dropped")
-    return docs.withColumn("_md5", _digest(F.col(text))).join(
-        dropped, (F.col("_md5") == F.col("text_md5")) & F.col(key).eqNullSafe(F.col("_key")),
-        "left_anti").drop("_md5")
+        F.col(key).alias("key"), F.col("text_md5").alias("md5")).distinct(), "dropped").alias("dropped")
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"),
+                       _digest(F.col(text)).alias("md5")).alias("all")
+    return rows.join(dropped, (F.col("all.md5") == F.col("dropped.md5"))
+                     & F.col("all.key").eqNullSafe(F.col("dropped.key")), "left_anti").select("row.*")
