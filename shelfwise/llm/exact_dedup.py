@@ -68,11 +68,13 @@ def drop_duplicates(docs: DataFrame, index_path: str, key: str = "doc_id",
     """The rows of `docs` that `find_duplicates` keeps, with all columns; of rows that repeat both
     key and text, one."""
     found = materialize(find_duplicates(docs, index_path, key, text), "decisions")
-    hashed = docs.withColumn("_text_sha256", F.sha2(comparable(F.col(text)), 256))
-    dropped = found.where("NOT kept").select(F.col(key).alias("_key"), "text_sha256").distinct()
-    kept = hashed.join(dropped, (F.col("_text_sha256") == F.col("text_sha256"))
-                       & F.col(key).eqNullSafe(F.col("_key")), "left_anti")
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"),
+                       F.sha2(comparable(F.col(text)), 256).alias("digest")).alias("all")
+    dropped = found.where("NOT kept").select(
+        F.col(key).alias("key"), F.col("text_sha256").alias("digest")).distinct().alias("dropped")
+    kept = rows.join(dropped, (F.col("all.digest") == F.col("dropped.digest"))
+                     & F.col("all.key").eqNullSafe(F.col("dropped.key")), "left_anti")
     repeated = found.where("kept").groupBy("text_sha256").count().where("count > 1")
     if not repeated.isEmpty():
-        kept = kept.dropDuplicates(["_text_sha256"])
-    return kept.drop("_text_sha256")
+        kept = kept.dropDuplicates(["digest"])
+    return kept.select("row.*")
