@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from shelfwise.llm.chunks import ChunkCache
 
 SAMPLE_DOCUMENTS = 8_000
-SAMPLE_CHARACTERS = 40_000
 FEATURES = 2_000
 LEAST_DOCUMENTS = 5
 MARGIN = 14.0
@@ -133,13 +132,16 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
           label: str = "toxic") -> SentenceModel:
     """Fit the model on the labelled rows of `docs`; rows with a null label are left out.
 
-    At most `SAMPLE_DOCUMENTS` texts, chosen by a hash and each of at most `SAMPLE_CHARACTERS`
-    characters, come to the Spark driver. Only texts and labels are used.
+    At most `SAMPLE_DOCUMENTS` whole texts, chosen by a hash of their keys, come to the Spark driver.
+    Only texts and labels are used; empty texts teach nothing.
     """
     marked = labels.where(F.col(label).isNotNull()).select(key, F.col(label).cast("int").alias("y"))
-    sample = docs.select(key, F.col(text).alias("x")).where(
-        F.length("x").between(1, SAMPLE_CHARACTERS)).join(marked, key).orderBy(
-        F.xxhash64("x"), key).limit(SAMPLE_DOCUMENTS).select("x", "y").toArrow()
+    chosen = marked.join(docs.select(key), key, "left_semi").distinct().orderBy(
+        F.xxhash64(key), key, "y").limit(SAMPLE_DOCUMENTS)
+    # The few chosen keys go to the texts, which are not shuffled. A key may have many texts.
+    sample = docs.select(key, F.col(text).alias("x")).where("x != ''").join(
+        F.broadcast(chosen), key).orderBy(F.xxhash64("x"), key).limit(
+        SAMPLE_DOCUMENTS).select("x", "y").toArrow()
     return fit(sample["x"].to_pylist(), sample["y"].to_pylist())
 
 
