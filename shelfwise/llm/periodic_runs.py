@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SHORTEST = 12
-WORDS_PER_STEP = 400_000
+WORDS_PER_STEP = 100_000
 _FIRST_SCALE = 4
 
 RESULT = "struct<runs: array<struct<start: bigint, length: bigint, period: bigint>>, collapsed: string>"
