@@ -140,12 +140,14 @@ def _climb(rows: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def verify(df: DataFrame, recorded: Column, found: Column, key: str, group: str) -> DataFrame:
     """The manifest of the leaves `recorded`, and whether each row as `found` now still fits it.
+    Where `found` is null, the row is as recorded.
 
     Returns per row the key, `leaf`, `subroot` (of its group), `root`, `proof` (the siblings' digests as
     hex text, from the leaf up), `folded_root` (what the found leaf leads to) and `verified`.
     """
-    leaves = df.select(F.col(key).alias("key"), F.col(group).alias("group"),
-                       recorded.alias("leaf"), found.alias("found"))
+    # Stored once, so that whole rows are hashed once and only digests are sorted.
+    leaves = materialize(df.select(F.col(key).alias("key"), F.col(group).alias("group"),
+                                   recorded.alias("leaf"), found.alias("found")), "leaves")
     placed = rank_within_groups(leaves, "group", [F.col("key").asc_nulls_first(), F.col("leaf")],
                                 rank_col="position", count_col="members")
     groups = placed.select("group", "members").distinct().withColumn("all", F.lit(0))
@@ -158,7 +160,7 @@ def verify(df: DataFrame, recorded: Column, found: Column, key: str, group: str)
     rows = placed.join(trees, F.col("group").eqNullSafe(F.col("_group"))).select(
         "key", "leaf", "tree", place.alias("place"), "levels", "top_levels",
         F.struct("tree", F.floor(place / PIECE).alias("part")).alias("piece"),
-        F.col("found").cast("binary").alias("folded"), F.lit(b"").alias("proof"))
+        F.coalesce("found", "leaf").cast("binary").alias("folded"), F.lit(b"").alias("proof"))
     nodes = rows.select("tree", "place", F.col("leaf").cast("binary").alias("digest"))
     rows = _climb(rows, nodes)
     # The groups' roots are the nodes of one more tree.
