@@ -35,7 +35,7 @@ SIMILARITY = 0.8
 BANDS = 20
 SLOTS_PER_BAND = 4
 LEADERS = 4
-LEAST_YIELD = 0.1
+LEAST_YIELD = 0.2
 SIZE_STEP = 1.03
 OPENING = 16
 WORDS_PER_STEP = 250_000
@@ -127,27 +127,29 @@ def _digest(text: Column) -> Column:
     return F.unhex(F.md5(F.lower(F.coalesce(text, F.lit("")))))
 
 
-def _candidates(members: DataFrame, draw: Column) -> DataFrame:
+def _candidates(members: DataFrame, draw: Column, similarity: float) -> DataFrame:
     """Every member of a bucket of several classes with the leaders of other classes in it.
 
     The members fall into `LEADERS` parts, each led by the one of least `draw`. The shortest and the
-    longest member lead as well.
+    longest member lead as well. Pairs whose sizes alone rule out the similarity are left out.
     """
     part = F.pmod(F.xxhash64("node", F.lit("part")), F.lit(LEADERS))
     sized = F.struct("size", "node", "root")
     parts = members.groupBy("bucket", part.alias("part")).agg(
-        F.min(F.struct(draw.alias("draw"), "node", "root")).alias("leader"),
+        F.min(F.struct(draw.alias("draw"), "node", "root", "size")).alias("leader"),
         F.min(sized).alias("shortest"), F.max(sized).alias("longest"),
         F.min("root").alias("low"), F.max("root").alias("high"))
-    place = lambda leader: F.struct(leader["node"].alias("node"), leader["root"].alias("root"))
+    place = lambda leader: F.struct(*[leader[c].alias(c) for c in ("node", "root", "size")])
     leaders = parts.groupBy("bucket").agg(
         F.collect_list(place(F.col("leader"))).alias("leaders"), F.min("shortest").alias("shortest"),
         F.max("longest").alias("longest"), F.min("low").alias("low"), F.max("high").alias("high")
     ).where("low != high").select("bucket", F.array_union("leaders", F.array(
         place(F.col("shortest")), place(F.col("longest")))).alias("leaders"))
     return members.join(leaders, "bucket").select(
-        "node", "root", F.explode("leaders").alias("leader")
-    ).where(F.col("root") != F.col("leader.root")).select(
+        "node", "root", "size", F.explode("leaders").alias("leader")
+    ).where((F.col("root") != F.col("leader.root"))
+            & (F.least("size", "leader.size") >= F.greatest("size", "leader.size") * similarity - 1e-6)
+            ).select(
         F.greatest("node", "leader.node").alias("node"),
         F.least("node", "leader.node").alias("other")).distinct()
 
@@ -243,7 +245,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     for number in count():
         # The first leaders are the same in all buckets: copies of one text give few pairs.
         draw = F.xxhash64("node", "bucket", F.lit(number)) if number else F.xxhash64("node")
-        pairs, compared = materialize(_candidates(members(), draw), "pairs"), sets
+        pairs, compared = materialize(_candidates(members(), draw, similarity), "pairs"), sets
         if number:  # few texts are still in question
             needed = pairs.select("node").union(pairs.select("other")).distinct()
             compared = materialize(sets.join(needed, "node"), "compared")
