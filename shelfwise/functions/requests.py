@@ -80,17 +80,18 @@ def missing_fields(keys: Column) -> Column:
     return F.filter(required, lambda k: ~F.array_contains(keys, k))
 
 
-def text_value(value: Column) -> Column:
-    """A field as text: strings as they are, other values as their JSON text, null as null."""
-    return F.when(~is_json_null(value), F.try_variant_get(value, "$", "string"))
+def text_fields(body: Column) -> Column:
+    """The struct of `name` and `sku` as text: strings as they are, other values as JSON text with the
+    keys of objects in their order, null as null. Of a repeated field, the last value counts."""
+    return F.from_json(body, "name string, sku string")
 
 
-def clean_name(value: Column) -> Column:
-    return blank_to_null(strip_space(text_value(value)))
+def clean_name(text: Column) -> Column:
+    return blank_to_null(strip_space(text))
 
 
-def clean_sku(value: Column) -> Column:
-    return blank_to_null(F.upper(strip_space(text_value(value))))
+def clean_sku(text: Column) -> Column:
+    return blank_to_null(F.upper(strip_space(text)))
 
 
 def _kind(value: Column) -> Column:

@@ -480,9 +480,13 @@ def _requests(spark: SparkSession, root: str) -> DataFrame:
     return read_requests(spark, root)
 
 
-def load_product_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed request bodies with their keys; unusable ones flagged."""
-    return onboarding.load_product_requests(_requests(spark, root))
+def load_product_requests(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    """Parsed request bodies with their keys; unusable ones flagged. The latter are also kept whole, in a
+    new folder (`rejects`, or one under the shared folder)."""
+    requests = _requests(spark, root)
+    onboarding.rejected_requests(requests).write.parquet(
+        rejects or fresh_dir(spark, "rejected-requests"))
+    return onboarding.load_product_requests(requests)
 
 
 def request_missing_fields(spark: SparkSession, root: str) -> DataFrame:

@@ -13,13 +13,13 @@ from shelfwise.sources import sinks
 def create_products(tables: Mapping[str, DataFrame], raw: DataFrame, as_of, store: str,
                     batch_id: int, scope: str = "global") -> DataFrame:
     """Validate one batch of requests, create accepted products with their stock rows, and
-    return every request's outcome.
+    return every request's outcome, whichever batch handled it.
 
     Products created by earlier batches in `store` count as catalogue (their SKUs conflict, and
     new ids continue after theirs); a request already handled by an earlier batch keeps its first
-    outcome and is not processed again. A batch already written is returned as stored.
+    outcome and is not processed again. A batch already written is not changed.
     """
-    spark = raw.sparkSession
+    spark, asked = raw.sparkSession, raw.select("request_seq")
     if not sinks.batch_complete(spark, store, batch_id):
         earlier = sinks.read_store(spark, store)
         added_products = added_inventory = None
@@ -29,7 +29,7 @@ def create_products(tables: Mapping[str, DataFrame], raw: DataFrame, as_of, stor
             added_inventory = ob.new_inventory(earlier)
         rows = ob.plan_batch(raw, tables, as_of, scope, added_products, added_inventory)
         sinks.write_batch(rows, store, batch_id)
-    return sinks.read_batch(spark, store, batch_id).select(*ob.OUTCOME_COLUMNS)
+    return store_outcomes(spark, store).join(asked, "request_seq", "left_semi")
 
 
 def create_new_products(tables: Mapping[str, DataFrame], raw: DataFrame, as_of, store: str,

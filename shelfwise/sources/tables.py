@@ -9,14 +9,17 @@ and push filters into the scan.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyarrow.parquet import read_schema
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfwise.schema import REQUEST_SCHEMA, SCHEMAS, TABLES
 
@@ -49,29 +52,37 @@ def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None
 
 
 def check_parts(spark: SparkSession, paths: list[str], name: str, declared: T.StructType) -> None:
-    """Raise `SchemaMismatch` if any part file lacks a declared column.
+    """Raise `SchemaMismatch` if any part file lacks or retypes a declared column.
 
-    Tasks read the footers through pyarrow, so parts are checked on local disks and in the object
-    stores of `FOOTER_SCHEMES`; in other stores only the first part's schema is known.
+    Where pyarrow reaches the store (`FOOTER_SCHEMES`), tasks read the footers. In other stores Spark
+    reads them one by one, a few at a time.
     """
-    if len(paths) < 2 or paths[0].split(":")[0] not in FOOTER_SCHEMES:
+    if len(paths) < 2:
         return
-    wanted = declared.fieldNames()
+    if paths[0].split(":")[0] not in FOOTER_SCHEMES:
+        with ThreadPoolExecutor(16) as pool:
+            for path, found in zip(paths, pool.map(lambda p: spark.read.parquet(p).schema, paths)):
+                check_schema(f"{name} ({path})", found, declared)
+        return
+
+    declared_names = declared.names
 
-    def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def schemas(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for uri in batch["path"].to_pylist():
                 store, path = FileSystem.from_uri(uri.replace("s3a:", "s3:", 1))
-                found = set(read_schema(path, filesystem=store).names)
-                lacking = [c for c in wanted if c not in found]
-                yield pa.RecordBatch.from_pydict({"path": [uri] * len(lacking), "column": lacking},
-                                                 pa.schema([("path", "str"), ("column", "str")]))
+                with store.open_input_file(path) as file:
+                    stored = ParquetFile(file).schema.to_arrow_schema()
+                known = pa.schema([f for f in stored if f.name in declared_names])
+                types = from_arrow_schema(known, prefer_timestamp_ntz=True)
+                yield pa.RecordBatch.from_pydict({"path": [uri], "stored": [types.json()]})
 
     parts = spark.createDataFrame([(p,) for p in paths], "path string").repartition(
         min(len(paths), 1_000))
-    first = parts.mapInArrow(missing, "path string, column string").first()
-    if first:
-        raise SchemaMismatch(f"table {name}: missing column {first.column} in {first.path}")
+    distinct = parts.mapInArrow(schemas, "path string, stored string").groupBy("stored").agg(
+        F.min("path").alias("path"))
+    for part in distinct.toLocalIterator():
+        check_schema(f"{name} ({part.path})", T.StructType.fromJson(json.loads(part.stored)), declared)
 
 
 def read_declared(spark: SparkSession, path: str, name: str, declared: T.StructType) -> DataFrame:

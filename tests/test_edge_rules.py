@@ -9,8 +9,9 @@ from tables import empty_tables, frame, ts
 
 from shelfwise.operators import forecast, ledger, onboarding, purchasing
 from shelfwise.plans import jobs
+from shelfwise.plans.onboarding import create_products
 from shelfwise.schema import FOREIGN_KEYS, TABLES
-from shelfwise.sources.tables import SchemaMismatch, read_table, table_path
+from shelfwise.sources.tables import SchemaMismatch, read_requests, read_table, table_path
 
 AS_OF = ts("2025-07-01")
 GOOD = '{"name": " Lamp ", "sku": " l-1 ", "price": 2.5, "warehouse_id": 1}'
@@ -32,6 +33,43 @@ def test_fields_are_read_from_every_object_and_from_nothing_else(spark):
     assert [seq for seq, ok in valid.items() if ok] == [0]
 
 
+def test_other_values_than_strings_become_their_json_text(spark):
+    body = lambda name, sku: f'{{"name": {name}, "sku": {sku}, "price": 1, "warehouse_id": 1}}'
+    raw = requests(spark, body("1.0", "1"), body("1", "1.0"), body('{"b": 1, "a": 2}', "true"),
+                   body("[1, null]", '"1.0"'), body("null", "null"))
+    rows = onboarding.normalize_request_fields(raw).orderBy("request_seq").collect()
+    assert [(r.name, r.sku) for r in rows] == [
+        ("1.0", "1"), ("1", "1.0"), ('{"b":1,"a":2}', "TRUE"), ("[1,null]", "1.0"), (None, None)]
+
+
+def test_unusable_bodies_are_kept_whole(spark, tmp_path):
+    requests(spark, GOOD, "[1]", "{").write.parquet(str(tmp_path / "product_requests.parquet"))
+    rejects = str(tmp_path / "rejects")
+    found = jobs.load_product_requests(spark, str(tmp_path), rejects).collect()
+    assert sorted((r.request_seq, r.valid) for r in found) == [(0, True), (1, False), (2, False)]
+    assert sorted(map(tuple, spark.read.parquet(rejects).collect())) == [(1, "[1]"), (2, "{")]
+
+
+def test_a_later_batch_returns_the_first_outcome_of_handled_requests(spark, tmp_path):
+    t = empty_tables(spark) | {"warehouses": frame(spark, "warehouses", [{"id": 1, "company_id": 4}])}
+    raw, store = requests(spark, GOOD, "[]"), str(tmp_path / "store")
+    first = create_products(t, raw, AS_OF, store, 1).collect()
+    again = create_products(t, requests(spark, GOOD, "[]", GOOD), AS_OF, store, 2).collect()
+    assert sorted(r.reason for r in first) == ["CREATED", "INVALID_BODY"]
+    assert {r.request_seq: r.reason for r in again} == {
+        0: "CREATED", 1: "INVALID_BODY", 2: "DUPLICATE_SKU"}
+
+
+def test_a_later_part_of_another_type_is_an_error(spark, tmp_path):
+    path = str(tmp_path / "product_requests.parquet")
+    requests(spark, GOOD).coalesce(1).write.parquet(path)
+    assert read_requests(spark, str(tmp_path)).count() == 1
+    spark.createDataFrame([(1, GOOD)], "request_seq int, body string").coalesce(1).write.mode(
+        "append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="product_requests.*request_seq"):
+        read_requests(spark, str(tmp_path))
+
+
 def test_lookups_and_claims_of_requests(spark):
     body = lambda sku, site, price=1: json.dumps(
         {"name": "n", "sku": sku, "price": price, "warehouse_id": site})

@@ -177,7 +177,7 @@ def test_batch_store_is_all_or_nothing_and_idempotent(spark):
     second = plan.create_products(t, later, AS_OF, store, batch_id=2).orderBy("request_seq")
     second = second.collect()
     assert [(r.request_seq, r.reason, r.product_id, r.stock_id) for r in second] == [
-        (4, "DUPLICATE_SKU", None, None), (5, "CREATED", 43, 73)]
+        (2, "CREATED", 42, 72), (4, "DUPLICATE_SKU", None, None), (5, "CREATED", 43, 73)]
     products, stock = plan.created_tables(spark, store)
     assert sorted(r.id for r in products.collect()) == [41, 42, 43]
     assert sorted((r.id, r.product_id) for r in stock.collect()) == [(71, 41), (72, 42), (73, 43)]
