@@ -86,6 +86,23 @@ def test_training_finds_national_numbers_and_obfuscated_addresses(spark):
         assert sorted(x.strip() for x in both) == sorted([phone, email])
 
 
+def test_training_leaves_totals_and_part_numbers_alone(spark):
+    # Made-up numbers: totals and part numbers look like phone numbers without a country code.
+    draw = random.Random(9)
+
+    def text(i):
+        number = f"{draw.randrange(200, 999)} {draw.randrange(200, 999)} {draw.randrange(1000, 9999)}"
+        return number, [f"Contact us on +1 {number} today", f"Total sales, {number} units",
+                        f"Spare part {number} is in stock", f"Contact us on {number} today"][i % 4]
+
+    texts = [text(i) for i in range(1_200)]
+    model = pii.learn(frame(spark, [(i, t[1]) for i, t in enumerate(texts[:800])]))
+    found = pii.find_personal_data(frame(spark, [(i, texts[i][1]) for i in range(800, 1_200)]), model)
+    for row in found.collect():
+        added = [row.text[s.start:s.end].strip() for s in row.added_spans]
+        assert added == ([texts[row.doc_id][0]] if row.doc_id % 4 == 3 else []), row.text
+
+
 def test_urls_follow_the_longest_rule_then_the_links(spark):
     rules = spark.createDataFrame([("good.org", "/", "allow"), ("bad.org", "/", "block"),
                                    ("bad.org", "/ok/", "allow")],
