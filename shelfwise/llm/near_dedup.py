@@ -225,7 +225,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     buckets = materialize(buckets.join(shared, "bucket"), "buckets")
     met = buckets.select("node").distinct()
     sets = materialize(rows.where("shingles IS NOT NULL").select("node", "shingles").join(
-        met.hint("merge"), "node").dropDuplicates(["node"]), "sets")
+        met.hint("merge"), "node", "left_semi").dropDuplicates(["node"]), "sets")
 
     roots = None
 

@@ -72,12 +72,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, key: str = "doc_id",
                 group_size: int = GROUP_SIZE) -> DataFrame:
     """Add sequence_id and offset (gapless from 0) to every piece.
 
-    `pieces` has `key`, start and length, and any other columns, which are kept. They are stored
+    `pieces` has `key`, start and length, and any other columns, which are kept, except that the two
+    added ones replace any of their names. They are stored
     once in the shared folder, so that groups keep their pieces when an executor is lost. Pieces
     that repeat are packed each on its own, and dealt by their stored row, so a common key fills no
     group.
     """
-    pieces = materialize(pieces, "pieces")
+    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     groups = max(1, -(-pieces.count() // group_size))
     schema = StructType([*pieces.schema.fields]).add("sequence_id", LongType()).add(
         "offset", LongType())

@@ -117,3 +117,15 @@ def test_search_equals_brute_force_with_ties_and_odd_vectors(spark):
     few = vectors.where("vec_id < 3")
     assert topk_search.search(few, few, 5).count() == 6
     assert topk_search.search(few.limit(0), few.limit(0), 5).count() == 0
+
+
+def test_other_columns_may_have_any_name(spark, tmp_path):
+    rows = [(1, "one two", 5, 6, 7, 8), (2, "one two", 5, 6, 7, 8), (3, None, 5, 6, 7, 8)]
+    docs = spark.createDataFrame(
+        rows, "doc_id long, text string, text_sha256 int, text_md5 int, key int, digest int")
+    kept = near_dedup.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
+    kept = exact_dedup.drop_duplicates(docs, str(tmp_path / "index"))
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [rows[1], rows[2]]
