@@ -3,7 +3,7 @@
 Four strict patterns with checks find e-mail addresses, IP addresses, card numbers and phone
 numbers. Beside them, looser generators propose overlapping candidates: addresses written with "at"
 and "dot", numbers without a country code. Gradient-boosted trees learn, from the strict finds among
-the candidates of a sample, which format and surroundings personal data has; words that stand beside
+all candidates, which format and surroundings personal data has; words that stand beside
 strict finds or beside other candidates count for or against it. The trees see all candidates
 in one plain form without the signs that strict patterns need, so a candidate can score as high as a
 strict find. It is added where its score reaches that of nearly all strict finds of its kind, measured
@@ -44,7 +44,6 @@ LOOSE = {
 HINTS = {"email": "mail|contact|write", "ip": r"\bip\b|server|host", "card": "card|visa|credit",
          "phone": "tel|phone|call|fax|mobile"}
 
-SAMPLE_TEXTS = 20_000
 TREES = 8
 DEPTH = 3
 STRICT_SHARE = 0.95
@@ -218,15 +217,12 @@ def _read(docs: DataFrame, text: str) -> DataFrame:
 
 
 def learn(docs: DataFrame, text: str = "text") -> CandidateModel:
-    """Train and calibrate on the candidates of about `SAMPLE_TEXTS` texts, chosen by a hash.
+    """Train on the candidates of two thirds of all texts and calibrate on those of the others.
 
     Candidates over a strict find of another kind are never added and teach nothing. Without both
-    strict finds and other candidates in the sample, the model adds nothing.
+    strict finds and other candidates, the model adds nothing.
     """
-    share = max(1, docs.count() // SAMPLE_TEXTS)
-    sample = docs.select(F.col(text).alias("text")).where(
-        F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
-    found = _read(sample, "text").where(F.size("_loose") > 0).select(
+    found = _read(docs.select(F.col(text).alias("text")), "text").where(F.size("_loose") > 0).select(
         "_text", "_strict", F.explode("_loose").alias("c"))
     strict = F.exists("_strict", lambda s: (s["kind"] == F.col("c.kind")) & _overlap(s, F.col("c")))
     free = ~F.exists("_strict", lambda s: _overlap(s, F.col("c")))
@@ -235,14 +231,17 @@ def learn(docs: DataFrame, text: str = "text") -> CandidateModel:
         (F.pmod(F.xxhash64("_text", F.lit("calibration")), F.lit(3)) == 0).alias("held_out"),
         _around(F.col("_text"), F.col("c")).alias("around"),
         *[F.coalesce(v, F.lit(0.0)).alias(n) for n, v in _features(F.col("_text"), F.col("c")).items()]
-    ), "candidates").coalesce(2)
+    ), "candidates")
     if rows.where("NOT held_out").select("label").distinct().count() < 2:
         return CandidateModel((), {})
     words = _learn_words(rows.where("NOT held_out"))
     rows = rows.withColumn("words", _word_weight(F.col("around"), words))
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-    fitted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7, labelCol="label").fit(
-        vectors.where("NOT held_out").select("label", "features"))
+    # Candidates that look the same are one row with their number as its weight.
+    alike = materialize(rows.where("NOT held_out").groupBy("label", *FEATURES).agg(
+        F.count(F.lit(1)).cast("double").alias("weight")), "candidate_forms")
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(alike)
+    fitted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7, labelCol="label",
+                           weightCol="weight").fit(vectors.select("label", "features", "weight"))
     trees = tuple((float(w), _tree(t._java_obj.rootNode()))
                   for w, t in zip(fitted.treeWeights, fitted.trees))
     scored = rows.where("held_out").withColumn("score", _score(trees, {n: F.col(n) for n in FEATURES}))

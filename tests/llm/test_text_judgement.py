@@ -103,6 +103,16 @@ def test_training_leaves_totals_and_part_numbers_alone(spark):
         assert added == ([texts[row.doc_id][0]] if row.doc_id % 4 == 3 else []), row.text
 
 
+def test_training_reads_every_text(spark):
+    # Made-up numbers in 40,000 texts with an odd hash: a model of those with an even one learns nothing.
+    number = F.concat(F.lit("234 555 "), F.lpad(F.pmod("id", F.lit(10_000)).cast("string"), 4, "0"))
+    text = F.when(F.col("id") % 2 == 0, F.concat(F.lit("Contact us on +1 "), number)).otherwise(
+        F.concat(F.lit("Total sales, "), number, F.lit(" units")))
+    docs = spark.range(200_000).select(F.concat(text, F.lit(" "), F.col("id") % 89).alias("text")).where(
+        F.pmod(F.xxhash64("text"), F.lit(2)) == 1).limit(40_000)
+    assert pii.learn(docs).trees
+
+
 def test_urls_follow_the_longest_rule_then_the_links(spark):
     rules = spark.createDataFrame([("good.org", "/", "allow"), ("bad.org", "/", "block"),
                                    ("bad.org", "/ok/", "allow")],
