@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.chunks import ChunkCache
+from shelfwise.session import materialize
 
-SAMPLE_DOCUMENTS = 8_000
+GROUP_DOCUMENTS = 8_000
+COUNTED_AT_ONCE = 200_000
 FEATURES = 2_000
 LEAST_DOCUMENTS = 5
 MARGIN = 14.0
@@ -70,79 +73,146 @@ def _all_features(text: str) -> set[str]:
     return {f for word in set(_WORD.findall(text.lower())) for f in features(word)}
 
 
-def _telling_features(texts: list[str], labels: np.ndarray) -> list[str]:
-    """Features found more often in documents of label 1 than chance allows among so many.
+def _evidence(positive: int, total: int, share: float) -> float:
+    """Likelihood ratio of a feature's own share of label 1 to the `share` of all documents; 0 for
+    features that are not more frequent in documents of label 1."""
+    if positive <= total * share:
+        return 0.0
+    negative = total - positive
+    return 2 * (positive * math.log(positive / (total * share)) + (
+        negative * math.log(negative / (total - total * share)) if negative else 0))
 
-    The test is the likelihood ratio of a feature's own share of label 1 to the share of all
-    documents. Only features that several documents of label 1 have are counted in the others.
-    """
+
+def _least_evidence(features: int) -> float:
+    """More than chance allows among so many features."""
+    return 2 * math.log(features + 1) + MARGIN
+
+
+def _count_features(texts: Iterable[tuple[str, int]]) -> Iterator[tuple[Counter, Counter]]:
+    """In how many documents of label 1, and of any, each feature is; in parts of bounded size."""
     toxic, total = Counter(), Counter()
-    for text, label in zip(texts, labels):
+    for text, label in texts:
+        found = _all_features(text)
+        total.update(found)
         if label:
-            toxic.update(_all_features(text))
-    toxic = Counter({f: n for f, n in toxic.items() if n >= LEAST_DOCUMENTS})
-    for text in texts:
-        total.update(toxic.keys() & _all_features(text))
-    share = labels.mean()
-    ratio = {}
-    for feature, positive in toxic.items():
-        n = total[feature]
-        if positive > n * share:
-            negative = n - positive
-            ratio[feature] = 2 * (positive * math.log(positive / (n * share)) + (
-                negative * math.log(negative / (n - n * share)) if negative else 0))
-    chance = 2 * math.log(len(toxic) + 1) + MARGIN
-    return sorted((f for f in ratio if ratio[f] > chance), key=lambda f: (-ratio[f], f))[:FEATURES]
+            toxic.update(found)
+        if len(total) > COUNTED_AT_ONCE:
+            yield toxic, total
+            toxic, total = Counter(), Counter()
+    yield toxic, total
 
 
-def fit(texts: list[str], labels: list[int]) -> SentenceModel:
-    """Learn the sentence model from whole documents and their labels (0 or 1).
+def _telling_sentences(text: str, number: dict[str, int]) -> list[list[int]]:
+    """The numbers of the telling features in each sentence that has any."""
+    found = (number.keys() & _all_features(part) for part in _SENTENCE.findall(text))
+    return [sorted(number[f] for f in present) for present in found if present]
 
-    With labels of one kind only, or no telling feature, the model scores every text 0.
-    """
-    labels = np.array(labels, float)
-    if not 0 < labels.sum() < len(labels) or not (telling := _telling_features(texts, labels)):
-        return SentenceModel(0.0, {})
-    number = {f: i for i, f in enumerate(telling)}
+
+def _descend(documents: list[list[list[int]]], labels: list[int], features: int
+             ) -> tuple[np.ndarray, np.ndarray]:
+    """The weight of every feature, then the bias, and how many sentences speak for each."""
     feature, sentence, document = [], [], []
-    for d, text in enumerate(texts):
-        for part in _SENTENCE.findall(text):
-            if present := number.keys() & _all_features(part):
-                feature.extend(number[f] for f in present)
-                sentence.extend([len(document)] * len(present))
-                document.append(d)
-    feature, sentence, document = map(np.array, (feature, sentence, document))
-    weights = np.zeros(len(telling) + 1)  # the last is the bias
+    for d, sentences in enumerate(documents):
+        for present in sentences:
+            feature.extend(present)
+            sentence.extend([len(document)] * len(present))
+            document.append(d)
+    feature, sentence, document = (np.array(x, np.int64) for x in (feature, sentence, document))
+    weights = np.zeros(features + 1)
     mean, spread = np.zeros_like(weights), np.zeros_like(weights)
-    positive = labels[document] == 1
+    positive = np.array(labels)[document] == 1
     for step in range(1, STEPS + 1):
         odds = weights[-1] + np.bincount(sentence, weights[feature], len(document))
         score = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
         clean = np.exp(np.bincount(document, np.log1p(-np.minimum(score, 1 - 1e-9)), len(labels)))
         explained = clean / np.maximum(1 - clean, 1e-6)
         slope = np.where(positive, -score * explained[document], score)
-        gradient = np.r_[np.bincount(feature, slope[sentence], len(telling)), slope.sum()]
+        gradient = np.r_[np.bincount(feature, slope[sentence], features), slope.sum()]
         gradient[:-1] += 0.5 * weights[:-1]
         mean, spread = 0.9 * mean + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
         weights -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-    return SentenceModel(float(weights[-1]), {f: float(weights[i]) for f, i in number.items()})
+    return weights, np.r_[np.bincount(feature, minlength=features), len(document)]
+
+
+def fit(texts: list[str], labels: list[int]) -> SentenceModel:
+    """Learn the sentence model from whole documents and their labels (0 or 1), held in memory.
+
+    With labels of one kind only, or no telling feature, the model scores every text 0.
+    """
+    if not 0 < sum(labels) < len(labels):
+        return SentenceModel(0.0, {})
+    toxic, total = Counter(), Counter()
+    for part in _count_features(zip(texts, labels)):
+        toxic.update(part[0])
+        total.update(part[1])
+    known = [f for f, n in toxic.items() if n >= LEAST_DOCUMENTS]
+    evidence = {f: _evidence(toxic[f], total[f], sum(labels) / len(labels)) for f in known}
+    telling = sorted((f for f in known if evidence[f] > _least_evidence(len(known))),
+                     key=lambda f: (-evidence[f], f))[:FEATURES]
+    if not telling:
+        return SentenceModel(0.0, {})
+    number = {f: i for i, f in enumerate(telling)}
+    weights, _ = _descend([_telling_sentences(t, number) for t in texts], labels, len(telling))
+    return SentenceModel(float(weights[-1]), dict(zip(telling, weights.tolist())))
 
 
 def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
           label: str = "toxic") -> SentenceModel:
-    """Fit the model on the labelled rows of `docs`; rows with a null label are left out.
+    """Fit the model on all labelled rows of `docs`; rows with a null label are left out.
 
-    At most `SAMPLE_DOCUMENTS` whole texts, chosen by a hash of their keys, come to the Spark driver.
-    Only texts and labels are used; empty texts teach nothing.
+    Only texts and labels are used; empty texts teach nothing. Only the telling features and their
+    weights come to the Spark driver.
     """
     marked = labels.where(F.col(label).isNotNull()).select(key, F.col(label).cast("int").alias("y"))
-    chosen = marked.join(docs.select(key), key, "left_semi").distinct().orderBy(
-        F.xxhash64(key), key, "y").limit(SAMPLE_DOCUMENTS)
-    # The few chosen keys go to the texts, which are not shuffled. A key may have many texts.
-    sample = docs.select(key, F.col(text).alias("x")).where("x != ''").join(
-        F.broadcast(chosen), key).orderBy(F.xxhash64("x"), key).limit(
-        SAMPLE_DOCUMENTS).select("x", "y").toArrow()
-    return fit(sample["x"].to_pylist(), sample["y"].to_pylist())
+    labelled = materialize(docs.select(key, F.col(text).alias("x")).where("x != ''").join(
+        marked.distinct(), key).select("x", "y"), "labelled_texts")
+    size, toxic = labelled.agg(F.count("y"), F.sum("y")).first()
+    if not 0 < (toxic or 0) < size:
+        return SentenceModel(0.0, {})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for b in batches for row in zip(b["x"].to_pylist(), b["y"].to_pylist()))
+        for positive, total in _count_features(rows):
+            yield pa.RecordBatch.from_pydict({
+                "feature": pa.array(total, pa.string()), "total": pa.array(total.values(), pa.int64()),
+                "positive": pa.array([positive[f] for f in total], pa.int64())})
+
+    known = materialize(labelled.mapInArrow(count, "feature string, total long, positive long").groupBy(
+        "feature").agg(F.sum("total").alias("total"), F.sum("positive").alias("positive")).where(
+        F.col("positive") >= LEAST_DOCUMENTS), "features")
+    evidence = F.udf(lambda *counts: _evidence(*counts), "double")("positive", "total", F.lit(toxic / size))
+    telling = [r["feature"] for r in known.withColumn("evidence", evidence).where(
+        F.col("evidence") > _least_evidence(known.count())).orderBy(
+        F.desc("evidence"), "feature").limit(FEATURES).collect()]
+    if not telling:
+        return SentenceModel(0.0, {})
+    number = {f: i for i, f in enumerate(telling)}
+
+    def describe(texts: pa.Array) -> pa.Array:
+        return pa.array([_telling_sentences(t, number) for t in texts.to_pylist()],
+                        pa.list_(pa.list_(pa.int32())))
+
+    # Documents without a telling sentence have no part in the gradient.
+    bags = materialize(labelled.select(
+        F.xxhash64("x").alias("place"), "y",
+        F.arrow_udf(describe, "array<array<int>>").asNondeterministic()("x").alias("sentences")
+    ).where(F.size("sentences") > 0), "telling_sentences")
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = pa.Table.from_batches(batches, pa.schema([
+            ("y", pa.int32()), ("sentences", pa.list_(pa.list_(pa.int32())))]))
+        weights, support = _descend(group["sentences"].to_pylist(), group["y"].to_pylist(), len(number))
+        yield pa.RecordBatch.from_pydict({
+            "feature": pa.array(range(len(weights)), pa.int32()), "weight": pa.array(weights),
+            "support": pa.array(support, pa.int64())})
+
+    groups = max(1, -(-bags.count() // GROUP_DOCUMENTS))
+    fitted = bags.repartition(groups).sortWithinPartitions("place", "y").select("y", "sentences").mapInArrow(
+        descend, "feature int, weight double, support long")
+    means = fitted.where("support > 0").groupBy("feature").agg(
+        (F.sum(F.col("weight") * F.col("support")) / F.sum("support")).alias("weight")).collect()
+    weights = {r["feature"]: r["weight"] for r in means}
+    return SentenceModel(weights.pop(len(telling)), {telling[i]: w for i, w in sorted(weights.items())})
 
 
 def score_toxicity(docs: DataFrame, model: SentenceModel, text: str = "text",

@@ -31,6 +31,16 @@ def test_document_labels_teach_which_sentence_offends(spark):
     assert nothing.score("zorbling") == (0.0, [])
 
 
+def test_every_labelled_document_teaches(spark):
+    # Made-up texts. The labels of all but the last 60 documents in the order of their hashed ids are 0.
+    ids = spark.range(9_000).orderBy(F.xxhash64("id")).toArrow()["id"].to_pylist()
+    toxic = set(ids[-60:])
+    docs = frame(spark, [(i, f"w{i % 97} is here. " + "you zorbling. " * (i in toxic)) for i in ids])
+    labels = spark.createDataFrame([(i, int(i in toxic)) for i in ids], "doc_id long, toxic int")
+    model = toxicity.learn(docs, labels)
+    assert model.score("w1 is here. you zorbling.")[0] >= 0.3 > model.score("w1 is here.")[0]
+
+
 def spans(row):
     return [(s.kind, row.text[s.start:s.end]) for s in row.strict_spans]
 
