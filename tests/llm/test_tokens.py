@@ -47,6 +47,16 @@ def test_ids_equal_the_librarys(make, path):
         assert numbers(encoder.encode(text)) == library.encode(text, add_special_tokens=False).ids
 
 
+def test_plain_words_need_no_normalising():
+    text = "Große ÉTÉS, an Unusual-ish wordling! ÀÖØÞ ß ÿ Ünïcödé"
+    expected = library_ids(LOWER, text)
+    file = TokenizerFile(LOWER)
+    whole, encode = [], file._ids
+    file._ids = lambda part: whole.append(part) or encode(part)
+    assert numbers(file.encode(text)) == expected
+    assert sorted(whole) == ["!", ",", "unusual-ish"]
+
+
 def test_round_trip_of_odd_rows(spark):
     encoded = bpe.encode_texts(frame(spark), BYTES)
     rows = bpe.decode_ids(encoded, BYTES).collect()
