@@ -8,8 +8,11 @@ that a dictionary answers for nearly all of them.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
+import pyarrow as pa
+
 # The characters of Unicode's White_Space property.
 SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -18,6 +21,15 @@ _CUT = re.compile(f" (?=[^{SPACES}])")
 
 CACHE_ENTRIES = 200_000
 LONGEST_CACHED = 64
+TEXTS_AT_ONCE = 256
+
+
+def each_text(texts: pa.Array) -> Iterator[str]:
+    """The texts of a batch one by one, a null as an empty text. Only a few at a time are copied out
+    of the batch, so that a batch of long texts does not need twice its memory."""
+    for start in range(0, len(texts), TEXTS_AT_ONCE):
+        for text in texts.slice(start, TEXTS_AT_ONCE).to_pylist():
+            yield text or ""
 
 
 def split_before_words(text: str) -> list[str]:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.chunks import ChunkCache
+from shelfwise.llm.chunks import ChunkCache, each_text
 from shelfwise.session import materialize
 
 GROUP_DOCUMENTS = 8_000
@@ -28,6 +28,8 @@ LEAST_DOCUMENTS = 5
 MARGIN = 14.0
 STEPS = 300
 STEMS = (4, 5, 6, 7)
+WORDS_KEPT = 50_000
+KEY_BITS = 1 << 24
 
 _SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*")
 _WORD = re.compile(r"[^\W\d_]+")
@@ -47,7 +49,7 @@ class SentenceModel:
 
     def __init__(self, bias: float, weights: dict[str, float]):
         self.bias, self.weights = bias, weights
-        self._words = ChunkCache(self._weigh)
+        self._words = ChunkCache(self._weigh, WORDS_KEPT)
 
     def __reduce__(self):
         return SentenceModel, (self.bias, self.weights)
@@ -156,6 +158,23 @@ def fit(texts: list[str], labels: list[int]) -> SentenceModel:
     return SentenceModel(float(weights[-1]), dict(zip(telling, weights.tolist())))
 
 
+def _likely_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is in `others`, and few more: those whose hash is.
+
+    The hashes are a bitmap of at most `KEY_BITS` bits, small enough for every executor. A join
+    after it shuffles few rows in vain, however long they are. Keys of two types, which may be equal
+    but hash differently, leave all rows.
+    """
+    if rows.schema[key].dataType != others.schema[key].dataType:
+        return rows
+    place = F.pmod(F.xxhash64(key), F.lit(KEY_BITS))
+    word, bit = F.floor(place / 64), (place % 64).cast("int")
+    bitmap = others.where(F.col(key).isNotNull()).select(word.alias("_word"), bit.alias("_bit")).groupBy(
+        "_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits"))
+    return rows.withColumns({"_word": word, "_bit": bit}).join(F.broadcast(bitmap), "_word").where(
+        F.getbit("_bits", "_bit") == 1).select(*rows.columns)
+
+
 def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
           label: str = "toxic") -> SentenceModel:
     """Fit the model on all labelled rows of `docs`; rows with a null label are left out.
@@ -164,14 +183,15 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     weights come to the Spark driver.
     """
     marked = labels.where(F.col(label).isNotNull()).select(key, F.col(label).cast("int").alias("y"))
-    labelled = materialize(docs.select(key, F.col(text).alias("x")).where("x != ''").join(
-        marked.distinct(), key).select("x", "y"), "labelled_texts")
+    texts = docs.select(key, F.col(text).alias("x")).where("x != ''")
+    labelled = materialize(_likely_in(texts, marked, key).join(
+        marked.distinct().hint("merge"), key).select("x", "y"), "labelled_texts")
     size, toxic = labelled.agg(F.count("y"), F.sum("y")).first()
     if not 0 < (toxic or 0) < size:
         return SentenceModel(0.0, {})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for b in batches for row in zip(b["x"].to_pylist(), b["y"].to_pylist()))
+        rows = (row for b in batches for row in zip(each_text(b["x"]), b["y"].to_pylist()))
         for positive, total in _count_features(rows):
             yield pa.RecordBatch.from_pydict({
                 "feature": pa.array(total, pa.string()), "total": pa.array(total.values(), pa.int64()),
@@ -189,7 +209,7 @@ def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     number = {f: i for i, f in enumerate(telling)}
 
     def describe(texts: pa.Array) -> pa.Array:
-        return pa.array([_telling_sentences(t, number) for t in texts.to_pylist()],
+        return pa.array([_telling_sentences(t, number) for t in each_text(texts)],
                         pa.list_(pa.list_(pa.int32())))
 
     # Documents without a telling sentence have no part in the gradient.
@@ -223,7 +243,7 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, text: str = "text",
     def score(texts: pa.Array) -> pa.Array:
         kind = pa.struct([("score", pa.float64()), ("sentences", pa.list_(pa.struct([
             ("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])))])
-        scored = (model.score(t or "") for t in texts.to_pylist())
+        scored = map(model.score, each_text(texts))
         return pa.array([{"score": s, "sentences": found} for s, found in scored], kind)
 
     return docs.withColumn(toxicity, F.arrow_udf(score, _SCORED)(F.col(text)))

@@ -41,6 +41,16 @@ def test_every_labelled_document_teaches(spark):
     assert model.score("w1 is here. you zorbling.")[0] >= 0.3 > model.score("w1 is here.")[0]
 
 
+def test_few_texts_without_a_label_are_joined(spark):
+    docs = frame(spark, [(i % 5_000, f"text {i}") for i in range(6_000)] + [(None, "no key")])
+    labels = spark.createDataFrame([(i,) for i in [*range(0, 5_000, 50), 50, None]], "doc_id long")
+    joined = [r.doc_id for r in toxicity._likely_in(docs, labels, "doc_id").collect()]
+    assert sorted(i for i in joined if i % 50 == 0) == sorted(i % 5_000 for i in range(0, 6_000, 50))
+    assert len(joined) < 130
+    other_type = labels.select(F.col("doc_id").cast("string"))
+    assert toxicity._likely_in(docs, other_type, "doc_id").count() == docs.count()
+
+
 def spans(row):
     return [(s.kind, row.text[s.start:s.end]) for s in row.strict_spans]
 
