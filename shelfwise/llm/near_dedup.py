@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.chunks import ChunkCache, kept
+from shelfwise.llm.chunks import ChunkCache, each_text, kept
 from shelfwise.llm.components import connected_components
 from shelfwise.session import materialize
 
@@ -38,7 +38,8 @@ LEADERS = 4
 LEAST_YIELD = 0.2
 SIZE_STEP = 1.03
 OPENING = 16
-WORDS_PER_STEP = 250_000
+WORDS_PER_STEP = 100_000
+WORDS_KEPT = 50_000
 
 _HASH_BITS = 44
 _SIGNED = "struct<buckets:array<bigint>,shingles:array<int>>"
@@ -52,7 +53,7 @@ def _mix(values: np.ndarray) -> np.ndarray:
 
 
 def _word_hashes() -> ChunkCache:
-    return kept(ChunkCache, xxhash.xxh64_intdigest)
+    return kept(ChunkCache, xxhash.xxh64_intdigest, WORDS_KEPT)
 
 
 def shingle_sets(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,8 +114,8 @@ def _sign(texts: list[str]) -> list[dict | None]:
 def _signed(texts: pa.Array) -> pa.Array:
     kind = pa.struct([("buckets", pa.list_(pa.int64())), ("shingles", pa.list_(pa.int32()))])
     parts, step, size = [], [], 0
-    for text in texts.to_pylist():
-        step.append(text or "")
+    for text in each_text(texts):
+        step.append(text)
         size += len(step[-1]) // 5
         if size >= WORDS_PER_STEP:
             parts.append(pa.array(_sign(step), kind))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from shelfwise.llm.chunks import each_text
 from shelfwise.llm.tokenizer_files import tokenizer_file
 from shelfwise.session import materialize
 
@@ -56,7 +57,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         encode_one = tokenizer_file(tokenizer_path).encode
-        return pa.array([encode_one(t or "") + end for t in texts.to_pylist()], pa.binary())
+        return pa.array([encode_one(t) + end for t in each_text(texts)], pa.binary())
 
     encoded = docs.select(F.col(key), encode(F.col(text)).alias("_ids")).withColumn(
         "doc_tokens", (F.octet_length("_ids") / 4).cast("long"))
